@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -16,9 +15,11 @@ def _col(c: Column | str) -> Column:
 
 def as_int(c: Column | str) -> Column:
     """Integer value of integer text (blanks around it ignored); NULL for NULL, empty,
-    non-integer or out-of-range text."""
+    non-integer or out-of-range text. Spark's string-to-int cast accepts exactly an optional
+    sign and digits after trimming whitespace, so ``try_cast`` is the test; the empty string,
+    the common failure, is answered before the cast, whose failure path is slow."""
     c = _col(c)
-    return F.when(c.rlike(_INT_TEXT), F.trim(c).try_cast("int"))
+    return F.when(c != F.lit(""), c.try_cast("int"))
 
 
 def as_float(c: Column | str) -> Column:
@@ -28,21 +29,26 @@ def as_float(c: Column | str) -> Column:
     return F.when(c.rlike(_DECIMAL_TEXT), F.trim(c).try_cast("double"))
 
 
+def _time_fields(c: Column | str) -> Column:
+    return F.split(_col(c), ":", -1)
+
+
 def time_field(c: Column | str, position: int) -> Column:
     """The 1-based ``:``-separated field of a service-day time as an integer, NULL when the
     field is missing or not integer text."""
-    return as_int(F.split_part(_col(c), F.lit(":"), F.lit(position)))
+    return as_int(F.try_element_at(_time_fields(c), F.lit(position)))
 
 
 def time_seconds(c: Column | str) -> Column:
     """Seconds after service-day midnight of ``H:MM:SS`` text; hours past 23 are not wrapped.
-    NULL when any of the three fields is NULL or the value does not fit an int."""
+    NULL when any of the three fields is NULL or the value does not fit an int. The text is
+    split once and the three fields read from that array."""
     total = (
         time_field(c, 1).cast("long") * 3600
         + time_field(c, 2).cast("long") * 60
         + time_field(c, 3).cast("long")
     )
-    return F.when(total.between(-(2**31), 2**31 - 1), total.cast("int"))
+    return total.try_cast("int")
 
 
 def time_hour(c: Column | str) -> Column:

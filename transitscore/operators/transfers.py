@@ -10,7 +10,7 @@ the exact band is a residual filter. Adaptive execution splits a bucket that is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
@@ -91,13 +91,18 @@ def next_departures(events: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
     """For each arrival and target (route, platform), the earliest departure in the band;
     ties go to the least ``to_trip_id``, then ``from_route_id``, then ``station_id``.
 
-    This is a forward as-of join written as an aggregate: the winner is the minimum of the
-    struct ``(departure, to_trip, from_route, station)``, whose order is exactly the
-    tie-break, so it is combined map-side and a hot target never lands in one task. Repeated
-    arrivals collapse (the group ignores route and station), and for each
-    ``(station, target, departure second)`` only the least trip can win, so both sides are
-    deduplicated before the join.
+    A forward as-of join without materializing every candidate pair. Departures are reduced
+    to one row per ``(station, target, second)`` holding the least trip (only it can win a
+    tie), and each becomes the interval of arrival times it serves: from the previous
+    departure second of the same target (or ``band`` seconds earlier, whichever is later) up
+    to, not including, its own second. Intervals of a target are disjoint, so an arrival
+    meets at most one per target. That window runs over distinct seconds, so even the
+    busiest target's partition is bounded by the length of a service day. The intervals are
+    bucketed like the candidate join, and a final minimum of the struct
+    ``(departure, to_trip, from_route, station)`` resolves arrivals that repeat with another
+    route or station (colliding ids).
     """
+    band = config.transfer_band_seconds
     arrivals = (
         events.where(F.col("arrival_seconds").isNotNull())
         .select(
@@ -108,18 +113,42 @@ def next_departures(events: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
             "arrival_seconds",
         )
         .distinct()
+        .withColumn("_bucket", F.floor(F.col("arrival_seconds") / F.lit(band)))
     )
+    target = ["station_id", "to_route_id", "to_stop_id"]
     departures = (
         events.where(F.col("departure_seconds").isNotNull())
         .groupBy(
-            F.col("station_id"),
+            "station_id",
             F.col("route_id").alias("to_route_id"),
             F.col("stop_id").alias("to_stop_id"),
             "departure_seconds",
         )
         .agg(F.min("trip_id").alias("to_trip_id"))
     )
-    pairs = _band_join(arrivals, departures, config.transfer_band_seconds)
+    previous = F.lag("departure_seconds").over(Window.partitionBy(*target).orderBy("departure_seconds"))
+    earliest = F.col("departure_seconds") - F.lit(band)
+    intervals = (
+        departures.withColumn("_lo", F.greatest(F.coalesce(previous, earliest), earliest))
+        .withColumn(
+            "_bucket",
+            F.explode(
+                F.sequence(
+                    F.floor(F.col("_lo") / F.lit(band)),
+                    F.floor((F.col("departure_seconds") - 1) / F.lit(band)),
+                )
+            ),
+        )
+        .withColumnRenamed("station_id", "_dep_station")
+    )
+    cond = (
+        (F.col("station_id") == F.col("_dep_station"))
+        & (arrivals["_bucket"] == intervals["_bucket"])
+        & (F.col("from_route_id") != F.col("to_route_id"))
+        & (F.col("arrival_seconds") >= F.col("_lo"))
+        & (F.col("arrival_seconds") < F.col("departure_seconds"))
+    )
+    pairs = arrivals.join(intervals, cond)
     group = ["from_trip_id", "from_stop_id", "arrival_seconds", "to_route_id", "to_stop_id"]
     best = pairs.groupBy(*group).agg(
         F.min(

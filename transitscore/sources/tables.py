@@ -39,6 +39,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the cluster has task slots.
+
+    A large table comes in many files and splits and is left alone; a single unsplittable
+    file (one Parquet row group, one zip) would otherwise parse on one core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def with_text_columns(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """Adds the missing ``columns`` as NULL text, keeping the existing ones."""
     present = set(df.columns)
@@ -51,8 +63,12 @@ def empty_text_table(spark: SparkSession, columns: tuple[str, ...]) -> DataFrame
 
 
 def read_raw_timetable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw timetable table with every column the models read (absent ones NULL)."""
-    return with_text_columns(read_table(spark, data_dir, name), RAW_COLUMNS[name])
+    """A raw timetable table with every column the models read (absent ones NULL). The two
+    tables that grow with service are spread over the task slots."""
+    df = read_table(spark, data_dir, name)
+    if name in ("stop_times", "trips"):
+        df = spread(df)
+    return with_text_columns(df, RAW_COLUMNS[name])
 
 
 def work_root(spark: SparkSession) -> str:
@@ -123,7 +139,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "RAW_COLUMNS", "table_path", "read_table", "with_text_columns", "empty_text_table",
+    "RAW_COLUMNS", "table_path", "read_table", "spread", "with_text_columns", "empty_text_table",
     "read_raw_timetable", "work_root", "new_run_folder", "local_path", "path_exists",
     "delete_own_path", "rename_path", "list_children",
 ]
