@@ -20,7 +20,7 @@ LEG_TYPE = (
     "struct<routeId:string,routeShortName:string,mode:string,transitLeg:boolean,"
     "from:struct<name:string>,to:struct<name:string>>"
 )
-RESPONSE_SCHEMA = T.StructType.fromDDL(
+RESPONSE_SCHEMA = (
     f"plan struct<itineraries: array<struct<duration: bigint, transfers: int, "
     f"legs: array<{LEG_TYPE}>>>>"
 )
@@ -205,12 +205,16 @@ def itinerary_rank(deduped: DataFrame) -> DataFrame:
     return ranked.select(*KEY, "rank", (F.col("rank") == 1).alias("recommended"))
 
 
-@F.pandas_udf(T.DoubleType())
-def round_score(scores: pd.Series) -> pd.Series:
+def _round_two(scores: pd.Series) -> pd.Series:
+    return scores.map(lambda v: None if v is None or pd.isna(v) else round(float(v), 2))
+
+
+def round_score(c: Column | str) -> Column:
     """Two decimals, halves to even on the exact binary value of the double (2.675 is stored
     just below the half and gives 2.67). Spark's ``bround`` rounds the shortest decimal form
-    instead, so this last formatting step uses Python's correctly rounded ``round``."""
-    return scores.map(lambda v: None if v is None or pd.isna(v) else round(float(v), 2))
+    instead, so this last formatting step uses Python's correctly rounded ``round`` in an
+    Arrow-batched pandas UDF over the final rows only."""
+    return F.pandas_udf(_round_two, T.DoubleType())(c)
 
 
 def itinerary_ranking(
