@@ -67,14 +67,20 @@ def load_raw_tables(spark: SparkSession, archives: DataFrame, raw_root: str) ->
     records = spark.read.parquet(staging)
     tables = sorted({r["table_name"] for r in members.select("table_name").distinct().collect()})
     report = []
+    existing = set(list_children(spark, raw_root))
     for table in tables:
         columns = az.union_columns(members, table)
+        if not columns:
+            # Members without even a header line: no columns to store, no records.
+            report.append((table, 0, 0))
+            continue
         wide = az.feed_union(records, members, table, columns)
         wide.write.mode("overwrite").parquet(f"{raw_root}/{table}")
         count = spark.read.parquet(f"{raw_root}/{table}").count()
         report.append((table, count, len(columns)))
-    for stale in list_children(spark, raw_root):
-        if stale.startswith("_") or stale.startswith(".") or stale in tables:
+    loaded = {t for t, _, n in report if n}
+    for stale in sorted(existing):
+        if stale.startswith("_") or stale.startswith(".") or stale in loaded:
             continue
         old = spark.read.parquet(f"{raw_root}/{stale}")
         spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(f"{raw_root}/{stale}")
