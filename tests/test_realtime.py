@@ -1,6 +1,6 @@
 """Realtime jobs against a brute-force Python model of the same definitions.
 
-The reference model decodes payloads with a small wire-format walker written here, not the
+The brute-force model decodes payloads with a small wire-format walker written here, not the
 library's protobuf runtime, and computes drift and window statistics with plain loops.
 """
 
@@ -234,3 +234,13 @@ def test_publish_keeps_payloads(spark, sf001):
         assert r.topic == "gtfs.trip_updates" and r.key is None
         assert bytes(r.value) == src[(r.source_partition, r.source_offset)]
         assert [h.key for h in r.headers] == ["feed"]
+
+
+def test_drift_blocks_do_not_change_the_result(spark, folder):
+    from transitscore.operators.realtime import prediction_drift
+
+    rows, _ = brute_decode(_records(folder))
+    decoded = rt.trip_update_decode(spark, folder)
+    for block in (1, 3, 7):
+        got = sorted(tuple(r) for r in prediction_drift(decoded, block_offsets=block).collect())
+        assert got == sorted(brute_drift(rows))
