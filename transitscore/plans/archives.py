@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import scores, transfers
+from transitscore.operators.staging import require_clean_stop_times
 from transitscore.plans.static import StaticModels
 from transitscore.sources import archives as az
 from transitscore.sources.tables import (
@@ -207,10 +208,12 @@ def refresh_static(
     warehouse: str,
     run_id: str,
     config: ScoringConfig = DEFAULT,
+    strict: bool = False,
 ) -> DataFrame:
-    """The weekly refresh into ``warehouse``: validate, snapshot, load raw tables, rebuild
-    the models under a new version, then publish it by moving ``CURRENT``. Columns staging
-    reads but a raw table lacks are NULL, and a missing transfers table counts as empty."""
+    """The weekly refresh into ``warehouse``: validate, snapshot, load raw tables, set aside
+    stop times that cannot be staged or joined (or fail in ``strict`` mode), rebuild the
+    models under a new version, then publish it by moving ``CURRENT``. Columns staging reads
+    but a raw table lacks are NULL, and a missing transfers table counts as empty."""
     az.require_archives(archives)
     snapshot_archives(archives, f"{warehouse}/snapshots", run_id)
     version = f"{warehouse}/versions/{run_id}"
@@ -225,6 +228,9 @@ def refresh_static(
         return with_text_columns(df, RAW_COLUMNS[name])
 
     models = StaticModels(raw("stop_times"), raw("trips"), raw("stops"), raw("transfers"), config)
+    if strict:
+        require_clean_stop_times(models.raw_stop_times, models.raw_trips)
+    models.stop_times_quarantine.write.mode("overwrite").parquet(f"{version}/quarantine/stop_times")
     published = build_model_tables(spark, models, f"{version}/models", config)
     _write_marker(spark, warehouse, run_id)
     return published
