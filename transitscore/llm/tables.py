@@ -1,0 +1,18 @@
+"""Results kept in the shared folder, so that no later step computes them again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from transitscore.sources.tables import new_run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder of the shared working storage and reads it back.
+
+    The written table survives lost executors and cuts the lineage.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
