@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 22
+PIECE_ROWS = (1 << 16) - 1
 
 BYTES = np.arange(256)
 #: All but space and the control characters from tab to carriage return.
@@ -56,13 +57,13 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def pieces(
     batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into slices whose texts hold about ``limit`` bytes; one row at least."""
+    """Cuts batches into slices whose texts hold about ``limit`` bytes: one row at least, ``PIECE_ROWS`` at most."""
     for batch in batches:
         offsets = flat_bytes(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
             stop = int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1
-            stop = min(max(stop, at + 1), batch.num_rows)
+            stop = min(max(stop, at + 1), at + PIECE_ROWS, batch.num_rows)
             yield batch.slice(at, stop - at)
             at = stop
 
@@ -125,3 +126,20 @@ def run_starts(words: Words, length: int) -> np.ndarray:
     counts = np.maximum(np.diff(words.first) - length + 1, 0)
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(words.first[:-1] - ends + counts, counts)
+
+
+def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct runs of ``length`` words as sorted 48-bit numbers, and where each begins.
+
+    A shorter text that has words is one run of all of them.
+    """
+    counts = np.diff(words.first)
+    counts = np.where(counts < length, counts > 0, counts - length + 1)
+    ends = np.cumsum(counts)
+    text = np.repeat(np.arange(len(counts)), counts)
+    start = np.arange(len(text)) + np.repeat(words.first[:-1] - ends + counts, counts)
+    runs = range_hashes(words.hash, start, np.minimum(start + length, words.first[text + 1]), RUN_BASES[0])
+    runs = np.sort(text.astype(np.uint64) << np.uint64(48) | runs >> np.uint64(16))
+    runs = runs[np.concatenate([[True], runs[1:] != runs[:-1]])] if len(runs) else runs
+    first = np.searchsorted(runs, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(48))
+    return runs & np.uint64((1 << 48) - 1), first
