@@ -7,7 +7,7 @@ run of a corpus exactly would shuffle them all, so a count-min sketch comes firs
    Equal runs have equal anchors at the same place in them, and neighbouring runs mostly share
    theirs, so that about a tenth of the positions are anchors. Each partition counts its anchors in
    a sketch of two rows; the merged cells never hold less than the true count.
-2. A second pass takes the runs whose anchor may occur twice and groups these exactly, by 128 bits
+2. A second pass takes the runs whose anchor may occur twice and groups these exactly, by 96 bits
    of hash. Runs that repeat inside one piece of a partition are settled there and send one row on,
    so that a passage found in a third of all documents is no hot key.
 3. Documents take the marks of their runs and drop the words that these cover.
@@ -128,11 +128,12 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int, sk
             continue
         one, two = (range_hashes(words.hash, starts, starts + window, base) for base in RUN_BASES)
         order = np.lexsort((two, one))
-        one, two, starts = one[order], two[order], starts[order]
-        fresh = np.ones(len(one), bool)
-        fresh[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
-        group = np.cumsum(fresh) - 1
-        weight = np.minimum(np.bincount(group)[group], 2)
+        new = np.ones(len(one), bool)
+        new[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+        group = np.cumsum(new) - 1
+        # Rows go out in the order of the text, where neighbours have the same document.
+        fresh, weight = np.empty(len(one), bool), np.empty(len(one), np.int32)
+        fresh[order], weight[order] = new, np.minimum(np.bincount(group)[group], 2)
         # All but the first of equal runs are settled; a hash of their own deals them out evenly.
         own = mixed(one + starts.astype(np.uint64) * np.uint64(RUN_BASES[1]))
         text = np.searchsorted(words.first, starts, "right") - 1
@@ -140,10 +141,10 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int, sk
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.where(fresh, one, own).view(np.int64)),
-                pa.array(two.view(np.int64)),
+                pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 pa.array(key[text]),
                 pa.array((starts - words.first[text]).astype(np.int32)),
-                pa.array(weight.astype(np.int32)),
+                pa.array(weight),
             ],
             ["one", "two", "row_key", "place", "weight"],
         )
@@ -200,7 +201,7 @@ def remove_repeated_passages(
 
     runs = docs.select("row_key", "text").mapInArrow(
         lambda batches: _repeated_runs(batches, window, bits, shared),
-        "one long, two long, row_key long, place int, weight int",
+        "one long, two int, row_key long, place int, weight int",
     )
     repeated = runs.withColumn("n", F.sum("weight").over(Window.partitionBy("one", "two"))).filter("n > 1")
     marks = repeated.groupBy("row_key").agg(F.collect_list("place").alias("places"))
