@@ -102,7 +102,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((cell - 2**63, bucket, side, i, own))
         if rows:
             cell, bucket, side, i, own = zip(*rows)
-            sets = pa.array([shingles[first[k] : first[k + 1]].tobytes() for k in range(batch.num_rows)], pa.binary())
+            # Shingles are 48-bit numbers; the two bytes above are left out.
+            packed = shingles.view(np.uint8).reshape(-1, 8)[:, :6]
+            sets = pa.array([packed[first[k] : first[k + 1]].tobytes() for k in range(batch.num_rows)], pa.binary())
             signs = pa.array([m.tobytes() for m in minima], pa.binary())
             # A long text is in many cells; a piece of rows at a time keeps the copies few in memory.
             for at in range(0, len(cell), 2000):
@@ -158,10 +160,12 @@ def _linked(rows: pa.Table, threshold: float, fewest: dict[int, int]) -> pa.Reco
         np.frombuffer(b"".join(rows.column(c).to_pylist()), kind).reshape(len(cell), -1)
         for c, kind in (("own", np.int64), ("minima", np.uint32))
     )
-    sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
-    sizes = np.array([len(s) for s in sets])
+    packed = rows.column("shingles").to_pylist()
+    sizes = np.array([len(s) // 6 for s in packed])
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    ids = np.unique(np.concatenate(sets), return_inverse=True)[1] if len(sets) else np.zeros(0, int)
+    shingles = np.zeros((begins[-1], 8), np.uint8)
+    shingles[:, :6] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, 6)
+    ids = np.unique(shingles.view(np.uint64).ravel(), return_inverse=True)[1]
     marked = np.zeros(begins[-1] + 1, bool)
     ends = np.searchsorted(cell, cell, "right")
     links, leader = np.zeros(len(cell), np.int64), np.arange(len(cell))
@@ -211,7 +215,7 @@ def _compared(batches: Iterator[pa.RecordBatch], threshold: float, tolerance: fl
     """Gathers sorted rows until cells are whole."""
     fewest = fewest_matches(threshold, tolerance)
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(at, BLOCK) for b in batches for at in range(0, b.num_rows, BLOCK)):
         waiting.append(batch)
         cells = batch.column("cell").to_numpy()
         if len(cells) and sum(b.num_rows for b in waiting) >= BLOCK and waiting[0].column("cell")[0].as_py() != cells[-1]:
@@ -250,8 +254,8 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, threshold: float,
     nodes = signed.groupBy("node").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"), F.count("*").alias("copies")
     )
-    # Copies have equal bands: the distinct rows are those of the nodes.
-    places = signed.select("node", F.explode("bands").alias("bucket")).distinct()
+    # Copies have equal bands, so any row has those of its node.
+    places = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
     buckets = places.groupBy("bucket").agg(
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     ).filter("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
