@@ -20,6 +20,8 @@ from transitscore.llm.tables import stored
 
 #: Labelled documents of each domain that the classifier learns from, at most (on average).
 SAMPLE = 3000
+#: Labelled documents that a domain needs to be told from the others.
+FEWEST = 20
 #: Telling words that each domain adds to the classifier.
 TELLING = 60
 
@@ -47,11 +49,11 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, id_col: str = "doc
 
     A naive Bayes classifier over the presence of telling words, fitted to a sample of labelled
     documents. Returns the documents' ids, ``n_words`` and ``chances``, and the order of domains in the
-    latter. Null texts have no words. Domains without a labelled document are left out.
+    latter. Null texts have no words. Domains with fewer than ``FEWEST`` labelled documents are left out.
     """
     docs = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = docs.select(id_col).join(labelled.select(id_col, "domain").filter("domain is not null"), id_col)
-    size = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    size = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect() if r.n >= FEWEST}
     domains = sorted(size)
     place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
     chosen = F.lit(False)
@@ -78,26 +80,31 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, id_col: str = "doc
     return stored(docs.select(id_col, found.alias("found")).select(id_col, "found.*"), "domain-chances"), domains
 
 
-def fitted_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-3, most_steps: int = 60) -> Column:
+def fitted_rates(members: DataFrame, targets: list[float], tolerance: float = 1e-3, most_steps: int = 25) -> Column:
     """The rate of each row of ``members`` (``n_words``, ``chances``) as a column expression.
 
     The steps go down the squared distance between expected totals and ``targets`` (in words), measured
-    in the documents' own covariance of domains, so that small domains converge as fast as large ones.
-    They end when all totals are within ``tolerance`` of their sum, or after ``most_steps``.
+    in how domains overlap in the documents whose rate can still fall, so that small domains converge as
+    fast as large ones. They end when all totals are within ``tolerance`` of their sum, when a step hardly
+    gets nearer (targets that no rates can meet), or after ``most_steps``.
     """
     size = len(targets)
     share = [F.get("chances", F.lit(k)) for k in range(size)]
     pairs = [(k, j) for k in range(size) for j in range(k, size)]
-    sums = members.agg(*(F.sum(F.col("n_words") * share[k] * share[j]) for k, j in pairs)).first()
-    common = np.zeros((size, size))
-    for (k, j), value in zip(pairs, sums):
-        common[k, j] = common[j, k] = value or 0.0
-    rate = F.lit(1.0)
+    rate, before = F.lit(1.0), float("inf")
     for _ in range(most_steps):
-        totals = members.agg(*(F.sum(F.col("n_words") * rate * s) for s in share)).first()
-        missing = np.array([t or 0.0 for t in totals]) - targets
-        if np.abs(missing).max() <= tolerance * max(sum(targets), 1e-9):
+        free = F.when(rate > 0, F.col("n_words")).otherwise(0)
+        sums = [s or 0.0 for s in members.agg(
+            *(F.sum(F.col("n_words") * rate * s) for s in share), *(F.sum(free * share[k] * share[j]) for k, j in pairs)
+        ).first()]
+        missing = np.array(sums[:size]) - targets
+        away = np.abs(missing).max() / max(sum(targets), 1e-9)
+        if away <= tolerance or away > 0.98 * before:
             break
+        before = away
+        common = np.zeros((size, size))
+        for (k, j), value in zip(pairs, sums[size:]):
+            common[k, j] = common[j, k] = value
         step = np.linalg.lstsq(common, missing, rcond=1e-9)[0]
         rate = F.greatest(F.lit(0.0), rate - sum((s * float(x) for s, x in zip(share, step)), F.lit(0.0)))
     return rate
@@ -109,7 +116,7 @@ def mixed_to_targets(
     """How often each document should be read for its domains to have the given shares of all words.
 
     ``labelled`` has the ``domain`` of some ids, ``weights`` the wanted share of each domain; shares of
-    domains without labelled documents go to the others in proportion. The number of words read stays
+    domains without enough labelled documents go to the others in proportion. The number of words read stays
     that of the corpus. Returns a row for each input row: the id, ``n_words``, ``domains`` (the chance of
     each, by name) and ``rate`` (0 or more). Documents without words, and all documents where nothing is
     labelled, keep what the fit gives them, at least 0. Repeated rows get equal rates; null ids get one too.
