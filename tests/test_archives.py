@@ -120,3 +120,45 @@ def test_static_refresh_from_sample_archives(spark, sf001):
     got = ap.static_refresh(spark, sf001).collect()
     assert len(got) > 0
     assert all(r.reliability_score is not None for r in got)
+
+
+def _zipped(members: dict[str, str]) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    return out.getvalue()
+
+
+def _one_archive(spark, members: dict[str, str]):
+    content = _zipped(members)
+    return spark.createDataFrame(
+        [("/in/one.zip", dt.datetime(2027, 1, 1), len(content), content)],
+        "path string, modification_time timestamp, length bigint, content binary",
+    )
+
+
+def test_long_cells_load(spark):
+    archives = _one_archive(spark, {"stops.txt": "stop_id,stop_name\nS1," + "n" * 200_000 + "\n"})
+    cells = az.csv_records(archives).collect()[0].cells
+    assert len(cells[1]) == 200_000
+
+
+def test_no_archive_fails_the_scan(spark, archives):
+    with pytest.raises(az.ArchiveError):
+        az.gtfs_archive_scan(archives.limit(0))
+
+
+def test_refresh_without_stop_times_keeps_the_published_version(spark):
+    # An invented timetable: transfers may be missing, stop times may not.
+    members = {
+        "trips.txt": "route_id,service_id,trip_id\nR1,WK,T1\n", "stops.txt": "stop_id,stop_name\nS1,One\n",
+        "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\nT1,8:00:00,8:00:00,S1,1\n",
+    }
+    warehouse = tempfile.mkdtemp(prefix="refresh-")
+    ap.refresh_static(spark, _one_archive(spark, members), warehouse, "first")
+    assert ap.current_version(spark, warehouse) == "first"
+    del members["stop_times.txt"]
+    with pytest.raises(Exception):
+        ap.refresh_static(spark, _one_archive(spark, members), warehouse, "second")
+    assert ap.current_version(spark, warehouse) == "first"

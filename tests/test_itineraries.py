@@ -151,3 +151,11 @@ def test_sample_invariants(spark, sf001):
     got = {(r.request_id, r.itinerary_idx): r.score for r in scores.collect()}
     for r in mean:
         assert got[(r.request_id, r.itinerary_idx)] == pytest.approx(r["avg(leg_score)"])
+
+
+def test_only_whole_json_bodies_count(spark):
+    # Invented bodies; the last one writes its duration with a fraction.
+    good = '{"plan": {"itineraries": [{"duration": 60.0, "transfers": 0, "legs": []}]}}'
+    bodies = [(1, good + " trailing"), (2, good.replace('"', "'")), (3, None), (4, ""), (5, good)]
+    rows = it.itinerary_scan(spark.createDataFrame(bodies, "request_id bigint, body string")).collect()
+    assert [(r.request_id, r.duration) for r in rows] == [(5, 60)]

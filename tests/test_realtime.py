@@ -134,7 +134,7 @@ def _records(data_dir):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
+    from comparison import data_root
     return os.path.join(data_root(), request.param)
 
 
@@ -244,3 +244,28 @@ def test_drift_blocks_do_not_change_the_result(spark, folder):
     for block in (1, 3, 7):
         got = sorted(tuple(r) for r in prediction_drift(decoded, block_offsets=block).collect())
         assert got == sorted(brute_drift(rows))
+
+
+def test_retention_when_everything_has_expired(spark, sf001):
+    late = rt.RETENTION_NOW + dt.timedelta(days=30)
+    report = rt.realtime_retention(spark, sf001, late).collect()
+    assert len(report) == 2 and all(r.remaining_rows == 0 and r.deleted_rows > 0 for r in report)
+
+
+def test_text_that_is_not_utf8_makes_a_record_corrupt(spark):
+    from transitscore.sources import messages
+    from transitscore.sources.gtfs_realtime import feed_message_class
+
+    # An invented message whose trip id gets an invalid byte.
+    message = feed_message_class()()
+    message.header.gtfs_realtime_version = "2.0"
+    entity = message.entity.add()
+    entity.id = "1"
+    entity.trip_update.trip.trip_id, entity.trip_update.trip.route_id = "TRIPX", "R"
+    update = entity.trip_update.stop_time_update.add()
+    update.stop_id, update.arrival.time = "S", 5
+    good = message.SerializeToString()
+    rows = [("t", 0, i, None, None, v, None) for i, v in enumerate([good, good.replace(b"TRIPX", b"TRIP\xff")])]
+    records = spark.createDataFrame(rows, messages.RECORD_SCHEMA)
+    assert [r.offset for r in messages.trip_update_decode(records).collect()] == [0]
+    assert [r.offset for r in messages.corrupt_message_quarantine(records).collect()] == [1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from transitscore.operators import static_sql
 from transitscore.plans import static
 
@@ -26,6 +26,7 @@ CASES = [
     (static.transfer_rules, static_sql.TRANSFER_RULES_SQL),
     (static.transfer_risk, static_sql.TRANSFER_RISK_SQL),
     (static.route_transfer_risk, static_sql.ROUTE_TRANSFER_RISK_SQL),
+    (static.station_transfer_risk, static_sql.STATION_TRANSFER_RISK_SQL),
     (static.route_features, static_sql.ROUTE_FEATURES_SQL),
     (static.route_reliability, static_sql.ROUTE_RELIABILITY_SQL),
     (static.route_explanations, static_sql.ROUTE_EXPLANATIONS_SQL),

@@ -21,7 +21,7 @@ LEG_TYPE = (
     "from:struct<name:string>,to:struct<name:string>>"
 )
 RESPONSE_SCHEMA = (
-    f"plan struct<itineraries: array<struct<duration: bigint, transfers: int, "
+    f"plan struct<itineraries: array<struct<duration: double, transfers: int, "
     f"legs: array<{LEG_TYPE}>>>>"
 )
 KEY = ["request_id", "itinerary_idx"]
@@ -30,15 +30,19 @@ KEY = ["request_id", "itinerary_idx"]
 def itinerary_scan(responses: DataFrame) -> DataFrame:
     """One row per itinerary of each stored planner response, legs kept in order. Bodies
     without a plan, with no itineraries, or not JSON give no rows."""
-    parsed = responses.select(
-        "request_id", F.from_json("body", RESPONSE_SCHEMA).alias("_r")
+    # As the one element of an array, a body with text behind it is not valid either.
+    bodies = F.from_json(
+        F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{RESPONSE_SCHEMA.replace(' ', ':', 1)}>>", {"allowSingleQuotes": "false"}
+    )
+    parsed = responses.select("request_id", bodies.alias("_all")).where(F.size("_all") == 1).select(
+        "request_id", F.col("_all")[0].alias("_r")
     )
     return parsed.select(
         "request_id", F.posexplode("_r.plan.itineraries").alias("itinerary_idx", "_it")
     ).select(
         "request_id",
         F.col("itinerary_idx").cast("int").alias("itinerary_idx"),
-        F.col("_it.duration").alias("duration"),
+        F.col("_it.duration").cast("bigint").alias("duration"),
         F.col("_it.transfers").alias("transfers"),
         F.col("_it.legs").alias("legs"),
     )

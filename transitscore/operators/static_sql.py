@@ -236,6 +236,12 @@ NEXT_DEPARTURES_SQL = _over_models("SELECT * FROM next_departures")
 TRANSFER_RULES_SQL = _over_models("SELECT * FROM transfer_rules")
 TRANSFER_RISK_SQL = _over_models("SELECT * FROM transfer_risk")
 ROUTE_TRANSFER_RISK_SQL = _over_models("SELECT * FROM route_transfer_risk")
+STATION_TRANSFER_RISK_SQL = _over_models(
+    """SELECT station_id, CAST(floor(arrival_seconds / 3600) AS INT) AS arrival_hour,
+              CAST(sum(risk_tenths) AS DOUBLE) / CAST(10 * count(*) AS DOUBLE) AS avg_transfer_risk,
+              count(*) AS transfer_count
+       FROM scored GROUP BY 1, 2"""
+)
 ROUTE_FEATURES_SQL = _over_models("SELECT * FROM route_features")
 ROUTE_RELIABILITY_SQL = _over_models("SELECT * FROM route_reliability")
 ROUTE_EXPLANATIONS_SQL = _over_models("SELECT * FROM route_explanations")

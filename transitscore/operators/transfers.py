@@ -246,3 +246,16 @@ def route_transfer_risk(scored: DataFrame) -> DataFrame:
         ).alias("avg_transfer_risk"),
         "transfer_count",
     )
+
+
+def station_transfer_risk(scored: DataFrame) -> DataFrame:
+    """Mean risk and number of transfers per station and hour of arrival, to find the hubs with
+    tight connections. Hours follow the service day and may pass 23; the mean is exact until its
+    one division."""
+    return scored.groupBy(
+        "station_id", F.floor(F.col("arrival_seconds") / 3600).cast("int").alias("arrival_hour")
+    ).agg(F.sum("risk_tenths").alias("_tenths"), F.count(F.lit(1)).alias("transfer_count")).select(
+        "station_id", "arrival_hour",
+        (F.col("_tenths").cast("double") / (F.col("transfer_count") * 10).cast("double")).alias("avg_transfer_risk"),
+        "transfer_count",
+    )

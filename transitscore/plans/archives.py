@@ -21,6 +21,7 @@ from transitscore.sources.tables import (
     empty_text_table,
     list_children,
     new_run_folder,
+    path_exists,
     read_table,
     with_text_columns,
 )
@@ -140,7 +141,7 @@ def build_model_tables(
     returns the published routes read from them. Each later model reads the stored tables
     of its inputs, so staging and event joins are computed once. Stop times are stored by
     arrival hour and sorted by trip and stop within each file."""
-    stg = models.stg_stop_times.repartition("arrival_hour").sortWithinPartitions("trip_id", "stop_id")
+    stg = models.stg_stop_times.hint("rebalance", "arrival_hour").sortWithinPartitions("trip_id", "stop_id")
     _replace(models, "stg_stop_times", stg, model_root, spark, partition_by="arrival_hour")
     for name in ("stg_trips", "stg_stops", "stg_transfers"):
         _replace(models, name, getattr(models, name), model_root, spark)
@@ -149,7 +150,7 @@ def build_model_tables(
         "route_stop_connectivity", "route_headway_stability",
     ):
         _replace(models, name, getattr(models, name), model_root, spark)
-    events = models.transfer_events.repartition("station_id").sortWithinPartitions(
+    events = models.transfer_events.hint("rebalance", "station_id").sortWithinPartitions(
         "station_id", "route_id", "departure_seconds"
     )
     _replace(models, "transfer_events", events, model_root, spark)
@@ -221,11 +222,9 @@ def refresh_static(
 
     def raw(name: str) -> DataFrame:
         path = f"{version}/raw/{name}"
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
+        if name == "transfers" and not path_exists(spark, path):
             return empty_text_table(spark, RAW_COLUMNS[name])
-        return with_text_columns(df, RAW_COLUMNS[name])
+        return with_text_columns(spark.read.parquet(path), RAW_COLUMNS[name])
 
     models = StaticModels(raw("stop_times"), raw("trips"), raw("stops"), raw("transfers"), config)
     if strict:

@@ -15,13 +15,18 @@ from transitscore.sources.tables import (
     delete_own_path,
     new_run_folder,
     read_table,
-    spread,
 )
 
 STOP_TABLE = "realtime_stop_reliability"
 ROUTE_TABLE = "realtime_route_reliability"
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured records, dealt out evenly for decoding: a topic may have fewer partitions than the
+    cluster has task slots."""
+    return read_table(spark, data_dir, "feed_messages").repartition("partition", "offset")
+
+
 class RealtimeModels:
     """Decoded predictions, drift signals and window statistics over captured records."""
 
@@ -33,7 +38,7 @@ class RealtimeModels:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT):
         use_utc(spark)
-        return cls(spread(read_table(spark, data_dir, "feed_messages")), config)
+        return cls(_records(spark, data_dir), config)
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -103,7 +108,7 @@ def drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.corrupt_message_quarantine(spread(read_table(spark, data_dir, "feed_messages")))
+    return messages.corrupt_message_quarantine(_records(spark, data_dir))
 
 
 def feed_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def write_window_table(df: DataFrame, path: str) -> None:
     in ``df`` (dynamic partition overwrite); other dates stay as they are."""
     (
         _with_window_date(df)
-        .repartition("window_date")
+        .hint("rebalance", "window_date")
         .sortWithinPartitions("route_id", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -168,13 +173,13 @@ def expire_windows(
         & (F.col("window_end") >= F.lit(cutoff))
     )
     (
-        kept.repartition("window_date")
+        kept.hint("rebalance", "window_date")
         .sortWithinPartitions("route_id", "window_start")
         .write.mode("overwrite")
         .partitionBy("window_date")
         .parquet(out_path)
     )
-    remaining = spark.read.parquet(out_path).count()
+    remaining = spark.read.schema(table.schema).parquet(out_path).count()
     return total - remaining, remaining
 
 

@@ -14,7 +14,7 @@ from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import itineraries as it
 from transitscore.plans.realtime import RealtimeModels, use_utc
 from transitscore.plans.static import StaticModels
-from transitscore.sources.tables import new_run_folder, read_table, spread
+from transitscore.sources.tables import new_run_folder, read_table
 
 
 class ItineraryModels:
@@ -36,7 +36,7 @@ class ItineraryModels:
     def from_folder(cls, spark: SparkSession, data_dir: str, config: ScoringConfig = DEFAULT):
         use_utc(spark)
         return cls(
-            spread(read_table(spark, data_dir, "planner_responses")),
+            read_table(spark, data_dir, "planner_responses"),
             StaticModels.from_folder(spark, data_dir, config),
             RealtimeModels.from_folder(spark, data_dir, config),
             config,

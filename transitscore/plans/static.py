@@ -122,6 +122,10 @@ class StaticModels:
     def route_transfer_risk(self) -> DataFrame:
         return transfers.route_transfer_risk(self.scored_transfers)
 
+    @cached_property
+    def station_transfer_risk(self) -> DataFrame:
+        return transfers.station_transfer_risk(self.scored_transfers)
+
     # Marts
     @cached_property
     def route_features(self) -> DataFrame:
@@ -222,6 +226,10 @@ def route_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).route_transfer_risk
 
 
+def station_transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).station_transfer_risk
+
+
 def route_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).route_features
 

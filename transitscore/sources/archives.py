@@ -66,7 +66,8 @@ def _open_zip(path: str, content: bytes) -> zipfile.ZipFile:
 
 def _reader(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
     """CSV records of one member: UTF-8 with an optional byte-order mark, CRLF or LF, RFC
-    4180 quoting. Blank lines are skipped."""
+    4180 quoting, cells of any length. Blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)
     text = io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", newline="")
     return (rec for rec in csv.reader(text) if rec)
 
@@ -143,6 +144,8 @@ def archive_order(archives: DataFrame) -> DataFrame:
 
 
 def gtfs_archive_scan(archives: DataFrame) -> DataFrame:
+    """Every archive member and the raw table it loads into. Fails if there is no archive."""
+    require_archives(archives)
     members = archive_members(archives)
     return members.join(archive_order(archives), "path").select(
         "path", "archive_order", "member", "table_name", "member_bytes"

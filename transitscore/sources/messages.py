@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from google.protobuf.message import DecodeError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,10 @@ def _decode_batches(fail_fast: bool):
                 if ok:
                     try:
                         message.ParseFromString(value)
-                    except Exception:
+                        found = _stop_updates(message)
+                        # The parser gives text that is not valid UTF-8 as bytes.
+                        ok = all(isinstance(u[k], str) for u in found for k in ("trip_id", "route_id", "stop_id"))
+                    except (DecodeError, UnicodeError):
                         ok = False
                 if not ok:
                     if fail_fast:
@@ -124,7 +128,7 @@ def _decode_batches(fail_fast: bool):
                 decoded.append(True)
                 header = message.header
                 stamps.append(header.timestamp if header.HasField("timestamp") else 0)
-                updates.append(_stop_updates(message))
+                updates.append(found)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(partitions, pa.int32()),

@@ -39,18 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has task slots.
-
-    A large table comes in many files and splits and is left alone; a single unsplittable
-    file (one Parquet row group, one zip) would otherwise parse on one core.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def with_text_columns(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
     """Adds the missing ``columns`` as NULL text, keeping the existing ones."""
     present = set(df.columns)
@@ -63,12 +51,8 @@ def empty_text_table(spark: SparkSession, columns: tuple[str, ...]) -> DataFrame
 
 
 def read_raw_timetable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw timetable table with every column the models read (absent ones NULL). The two
-    tables that grow with service are spread over the task slots."""
-    df = read_table(spark, data_dir, name)
-    if name in ("stop_times", "trips"):
-        df = spread(df)
-    return with_text_columns(df, RAW_COLUMNS[name])
+    """A raw timetable table with every column the models read (absent ones NULL)."""
+    return with_text_columns(read_table(spark, data_dir, name), RAW_COLUMNS[name])
 
 
 def work_root(spark: SparkSession) -> str:
@@ -92,15 +76,6 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API so any shared store works."""
     jvm = spark._jvm
@@ -118,17 +93,6 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(spark._jsc.hadoopConfiguration())
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -139,7 +103,7 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 __all__ = [
-    "RAW_COLUMNS", "table_path", "read_table", "spread", "with_text_columns", "empty_text_table",
-    "read_raw_timetable", "work_root", "new_run_folder", "local_path", "path_exists",
-    "delete_own_path", "rename_path", "list_children",
+    "RAW_COLUMNS", "table_path", "read_table", "with_text_columns", "empty_text_table",
+    "read_raw_timetable", "work_root", "new_run_folder", "path_exists",
+    "delete_own_path", "list_children",
 ]
