@@ -15,6 +15,7 @@ from transitscore.sources.tables import (
     delete_own_path,
     new_run_folder,
     read_table,
+    stored,
 )
 
 STOP_TABLE = "realtime_stop_reliability"
@@ -108,11 +109,15 @@ def drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.corrupt_message_quarantine(_records(spark, data_dir))
+    """Writes the records that do not decode to a table of their own and returns it."""
+    return stored(messages.corrupt_message_quarantine(_records(spark, data_dir)), "corrupt-messages")
 
 
 def feed_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages.feed_record_publish(read_table(spark, data_dir, "feed_messages"))
+    """Writes the records to publish to a record table, in the order of their offsets within each
+    file, and returns it."""
+    records = messages.feed_record_publish(read_table(spark, data_dir, "feed_messages"))
+    return stored(records.sortWithinPartitions("source_partition", "source_offset"), "published-records")
 
 
 # Window tables on storage ---------------------------------------------------------------

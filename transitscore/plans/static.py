@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import scores, service, staging, transfers
-from transitscore.sources.tables import read_raw_timetable
+from transitscore.sources.tables import read_raw_timetable, stored
 
 
 class StaticModels:
@@ -248,7 +248,8 @@ def published_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_times_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).stop_times_quarantine
+    """Writes the stop times that cannot be staged or joined to a table of their own and returns it."""
+    return stored(_models(spark, data_dir).stop_times_quarantine, "stop-times-quarantine")
 
 
 def trips_per_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a table in a new folder of the shared working storage and reads it back.
+
+    The table survives lost executors and cuts the lineage, so no later step computes it again.
+    """
+    path = new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API so any shared store works."""
     jvm = spark._jvm
@@ -104,6 +114,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 __all__ = [
     "RAW_COLUMNS", "table_path", "read_table", "with_text_columns", "empty_text_table",
-    "read_raw_timetable", "work_root", "new_run_folder", "path_exists",
+    "read_raw_timetable", "work_root", "new_run_folder", "stored", "path_exists",
     "delete_own_path", "list_children",
 ]
