@@ -14,8 +14,7 @@ from transitscore.llm.mixing import mixed_to_targets
 from transitscore.llm.quality_classifier import quality_scores
 from transitscore.llm.queries import DOMAIN_SHARES, GOOD_SCORE, domains, held_out
 from transitscore.llm.secret_scan import without_secrets
-from transitscore.llm.tables import stored
-from transitscore.sources.tables import read_table
+from transitscore.sources.tables import read_table, stored
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitscore.llm.tables import stored
 from transitscore.llm.text_arrays import (
     ALPHANUMERIC, RUN_BASES, mixed, pieces, powers, shingle_sets, words_of,
 )
+from transitscore.sources.tables import stored
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 28, 5

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitscore.llm.expressions import let, split_words
-from transitscore.llm.tables import stored
+from transitscore.sources.tables import stored
 
 #: Labelled documents of each domain that the classifier learns from, at most (on average).
 SAMPLE = 3000

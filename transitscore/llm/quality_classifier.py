@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitscore.llm.tables import stored
 from transitscore.llm.text_arrays import BYTES, NOT_SPACE, flat_bytes, owners, pieces, words_of
+from transitscore.sources.tables import stored
 
 CAPITALS = (BYTES >= 65) & (BYTES <= 90)
 SMALL = (BYTES >= 97) & (BYTES <= 122)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitscore.llm.expressions import SPACE, let, split_words
-from transitscore.llm.tables import stored
+from transitscore.sources.tables import stored
 
 #: What each rule limits, for a document's counts.
 RULES = {
