@@ -97,13 +97,15 @@ def leg_scores(
     config: ScoringConfig = DEFAULT,
 ) -> DataFrame:
     """Leg score = static score (0 when unknown) × (1 − penalty × realtime risk (0 when
-    unknown)), with the leg's notes in fixed order. Both lookups are one row per route."""
+    unknown)), with the leg's notes in fixed order. Static scores are one row per route; risks
+    too, or one per request and route if they have a ``request_id``."""
     legs = routed_legs(candidates)
     static = static_scores.select(
         "route_id", F.col("reliability_score").alias("static_score"), F.col("explanation").alias("_expl")
     )
-    risk = route_risk.select("route_id", F.col("realtime_risk").alias("_risk"), "realtime_explanation")
-    joined = legs.join(static, "route_id", "left").join(risk, "route_id", "left")
+    risk_key = [c for c in ("request_id", "route_id") if c in route_risk.columns]
+    risk = route_risk.select(*risk_key, F.col("realtime_risk").alias("_risk"), "realtime_explanation")
+    joined = legs.join(static, "route_id", "left").join(risk, risk_key, "left")
     route = F.col("route_id")
     realtime_risk = F.coalesce(F.col("_risk"), F.lit(0.0))
     notes = F.filter(
@@ -129,7 +131,7 @@ def leg_scores(
 
 
 def itinerary_summaries(candidates: DataFrame, leg_scores_df: DataFrame) -> DataFrame:
-    """Score and explanation per candidate, including candidates without routed legs.
+    """Adds ``score`` and ``explanation`` to each candidate, also to those without routed legs.
 
     Leg scores are added left to right in leg order (a fold over the ordered legs, not an
     unordered ``avg``), so identical leg lists give bit-identical scores; no legs give 0.0.
@@ -145,9 +147,7 @@ def itinerary_summaries(candidates: DataFrame, leg_scores_df: DataFrame) -> Data
         (total / F.size("_legs")).alias("score"),
         F.when(F.size(notes) > 0, F.array_join(notes, ", ")).alias("explanation"),
     )
-    return candidates.select(*KEY).join(summary, KEY, "left").select(
-        *KEY, F.coalesce(F.col("score"), F.lit(0.0)).alias("score"), "explanation"
-    )
+    return candidates.join(summary, KEY, "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
 
 
 def itineraries_by_score(scores: DataFrame) -> DataFrame:
@@ -157,8 +157,7 @@ def itineraries_by_score(scores: DataFrame) -> DataFrame:
     return scores.select(*KEY, "score", F.row_number().over(order).alias("sort_pos"))
 
 
-def transit_legs(candidates: DataFrame) -> DataFrame:
-    """Display form of the legs marked as transit (absent or NULL counts as not transit)."""
+def _shown_legs() -> Column:
     transit = F.filter("legs", lambda leg: F.coalesce(leg["transitLeg"], F.lit(False)))
     shown = F.transform(
         transit,
@@ -170,25 +169,37 @@ def transit_legs(candidates: DataFrame) -> DataFrame:
         ),
     )
     empty = F.array().cast("array<struct<line:string,mode:string,from:string,to:string>>")
-    return candidates.select(*KEY, F.coalesce(shown, empty).alias("legs"))
+    return F.coalesce(shown, empty)
 
 
-def itinerary_identity(transit: DataFrame) -> DataFrame:
-    """Ordered ``(line, from, to)`` of the transit legs; mode and times are ignored."""
-    identity = F.transform(
+def transit_legs(candidates: DataFrame) -> DataFrame:
+    """Display form of the legs marked as transit (absent or NULL counts as not transit)."""
+    return candidates.select(*KEY, _shown_legs().alias("legs"))
+
+
+def _identity() -> Column:
+    return F.transform(
         "legs", lambda leg: F.struct(leg["line"].alias("line"), leg["from"].alias("from"), leg["to"].alias("to"))
     )
-    return transit.select(*KEY, identity.alias("identity"))
+
+
+def itinerary_identity(transit: DataFrame) -> DataFrame:
+    """Ordered ``(line, from, to)`` of the transit legs; mode and times are ignored."""
+    return transit.select(*KEY, _identity().alias("identity"))
+
+
+def _minutes() -> Column:
+    return F.bround(F.col("duration") / F.lit(60.0), 0).cast("long")
+
+
+def _is_fastest() -> Column:
+    return F.col("duration_min") == F.min("duration_min").over(Window.partitionBy("request_id"))
 
 
 def fastest_flag(candidates: DataFrame) -> DataFrame:
     """Rounded minutes (halves to even) and whether they equal the request's least, taken
     over all candidates before de-duplication."""
-    minutes = F.bround(F.col("duration") / F.lit(60.0), 0).cast("long")
-    request = Window.partitionBy("request_id")
-    return candidates.select(*KEY, minutes.alias("duration_min")).withColumn(
-        "fastest", F.col("duration_min") == F.min("duration_min").over(request)
-    )
+    return candidates.select(*KEY, _minutes().alias("duration_min")).withColumn("fastest", _is_fastest())
 
 
 def itinerary_dedup(by_score: DataFrame, identity: DataFrame) -> DataFrame:
@@ -221,30 +232,69 @@ def round_score(c: Column | str) -> Column:
     return F.pandas_udf(_round_two, T.DoubleType())(c)
 
 
-def itinerary_ranking(
-    candidates: DataFrame,
-    ranks: DataFrame,
-    fastest: DataFrame,
-    summaries: DataFrame,
-    transit: DataFrame,
-) -> DataFrame:
-    """The ranked response rows of every request."""
+def itinerary_ranking(scored: DataFrame) -> DataFrame:
+    """The ranked response rows of every request, from candidates with score and explanation.
+
+    Each candidate carries all that its row shows, so requests are shuffled once and not joined.
+    """
+    best_first = [F.desc("score"), F.asc("itinerary_idx")]
+    rows = scored.withColumns({"duration_min": _minutes(), "legs": _shown_legs()}).withColumn("fastest", _is_fastest())
+    copies = Window.partitionBy("request_id", _identity()).orderBy(*best_first)
+    distinct = rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*best_first)))
+    return ranked.select(
+        "request_id", "rank", (F.col("rank") == 1).alias("recommended"), "fastest", "duration_min", "transfers",
+        round_score("score").alias("reliability_score"), "explanation", "legs",
+    )
+
+
+def known_route_risk(candidates: DataFrame, responses: DataFrame, window_risk: DataFrame) -> DataFrame:
+    """The realtime risk of each route that a request names, as known when its response arrived:
+    that of the route's window with the greatest ``window_end`` up to ``received_at``.
+
+    Routes without such a window are left out. ``window_risk`` has ``route_id, window_end,
+    realtime_risk, realtime_explanation``. The latest window is looked up within each hour of a
+    route, then among the last windows of its earlier hours, so no route is one task.
+    """
+    hour = F.floor(F.unix_timestamp("at") / 3600).alias("hour")
+    known = F.struct("realtime_risk", "realtime_explanation").alias("known")
+    windows = window_risk.select("route_id", F.col("window_end").alias("at"), known).select("*", hour)
+    asked = (
+        routed_legs(candidates).select("request_id", "route_id").distinct()
+        .join(responses.select("request_id", F.col("received_at").alias("at")), "request_id")
+        .select("*", hour)
+    )
+    within = Window.partitionBy("route_id", "hour").orderBy("at", F.col("request_id").isNotNull())
+    in_hour = windows.unionByName(asked, allowMissingColumns=True).withColumn(
+        "in_hour", F.last("known", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    ).where("request_id IS NOT NULL")
+    hours = windows.groupBy("route_id", "hour").agg(F.max_by("known", "at").alias("last")).unionByName(
+        asked.select("route_id", "hour").distinct(), allowMissingColumns=True
+    ).groupBy("route_id", "hour").agg(F.first("last", ignorenulls=True).alias("last"))
+    earlier = Window.partitionBy("route_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("route_id", "hour", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
     return (
-        ranks.join(fastest, KEY)
-        .join(candidates.select(*KEY, "transfers"), KEY)
-        .join(summaries, KEY)
-        .join(transit, KEY)
-        .select(
-            "request_id",
-            "rank",
-            "recommended",
-            "fastest",
-            "duration_min",
-            "transfers",
-            round_score("score").alias("reliability_score"),
-            "explanation",
-            "legs",
-        )
+        in_hour.join(carried, ["route_id", "hour"])
+        .select("request_id", "route_id", F.coalesce("in_hour", "carried").alias("known"))
+        .where("known IS NOT NULL").select("request_id", "route_id", "known.*")
+    )
+
+
+def request_replay(responses: DataFrame, candidates: DataFrame, legs: DataFrame) -> DataFrame:
+    """The best candidate of each request by its leg scores, and the one by static scores alone.
+    Equal scores go to the smaller position. ``changed`` tells whether the two differ."""
+    static_legs = legs.withColumn("leg_score", F.coalesce("static_score", F.lit(0.0)))
+    static = itinerary_summaries(candidates.select(*KEY), static_legs).select(*KEY, F.col("score").alias("static_score"))
+    scored = itinerary_summaries(candidates.select(*KEY), legs).join(static, KEY)
+
+    def best(score: str) -> Column:
+        return F.max(F.struct(score, (-F.col("itinerary_idx")).alias("back")))
+
+    found = scored.groupBy("request_id").agg(best("score").alias("_live"), best("static_score").alias("_static"))
+    return responses.select("request_id", "received_at").join(found, "request_id").select(
+        "request_id", "received_at", (-F.col("_live.back")).alias("itinerary_idx"), "_live.score",
+        (-F.col("_static.back")).alias("static_itinerary_idx"),
+        (F.col("_live.back") != F.col("_static.back")).alias("changed"),
     )
 
 

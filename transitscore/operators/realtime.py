@@ -7,6 +7,8 @@ event-time windows over the header time; the batch form keeps every signal, late
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,9 +131,9 @@ def latest_route_window(route_windows: DataFrame) -> DataFrame:
     return latest.select("route_id", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def realtime_route_risk(latest: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
-    """A 0–1 risk from the latest window's drift mean and deviation, and the instability
-    label when the risk is high and the window has updates and stops."""
+def realtime_route_risk(windows: DataFrame, config: ScoringConfig = DEFAULT, *keep: str) -> DataFrame:
+    """A 0–1 risk from each window's drift mean and deviation, and the instability label when
+    the risk is high and the window has updates and stops. ``keep`` names further columns."""
     scale = F.lit(config.drift_scale_seconds)
     risk = F.lit(config.drift_mean_weight) * F.least(
         F.col("avg_abs_prediction_drift_seconds") / scale, F.lit(1.0)
@@ -143,8 +145,9 @@ def realtime_route_risk(latest: DataFrame, config: ScoringConfig = DEFAULT) -> D
         & (F.col("update_count") > 0)
         & (F.col("stop_count") > 0)
     )
-    return latest.withColumn("realtime_risk", risk).select(
+    return windows.withColumn("realtime_risk", risk).select(
         "route_id",
+        *keep,
         "realtime_risk",
         F.when(labelled, F.lit(REALTIME_LABEL)).alias("realtime_explanation"),
     )
@@ -159,3 +162,47 @@ def drift_timeline(stop_windows: DataFrame, config: ScoringConfig = DEFAULT) ->
         .orderBy("window_end")
         .limit(config.drift_timeline_rows)
     )
+
+
+def trip_delays(decoded: DataFrame, stg_stop_times: DataFrame, day: dt.datetime) -> DataFrame:
+    """Seconds between the last predicted arrival of each trip at each stop and its timetable on
+    the service day that starts at ``day``; negative when early. Predictions without a time count
+    as none, and pairs without a scheduled arrival are left out."""
+    key = ["trip_id", "stop_id"]
+    final = decoded.where("arrival_time != 0").groupBy(*key).agg(
+        F.max_by(F.struct("route_id", "arrival_time"), F.struct(*ORDER)).alias("_final")
+    )
+    planned = stg_stop_times.where("arrival_seconds IS NOT NULL").groupBy(*key).agg(F.min("arrival_seconds").alias("_planned"))
+    return final.join(planned, key).select(
+        *key, "_final.route_id",
+        (F.col("_final.arrival_time") - F.lit(int(day.timestamp())) - F.col("_planned")).alias("delay_seconds"),
+    )
+
+
+def schedule_delay(delays: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Mean and greatest delay per route and stop, and how many arrivals were late enough to bring
+    a realtime risk to its maximum."""
+    return delays.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("arrival_count"),
+        F.avg("delay_seconds").alias("avg_delay_seconds"),
+        F.max("delay_seconds").alias("max_delay_seconds"),
+        F.count_if(F.col("delay_seconds") >= config.drift_scale_seconds).alias("late_count"),
+    )
+
+
+def transfer_risk_backtest(scored_transfers: DataFrame, delays: DataFrame) -> DataFrame:
+    """How often the transfers of each scheduled risk were missed, among those whose two trips were
+    both seen. A trip is taken to leave a stop as late as it arrives there."""
+    def side(name: str) -> DataFrame:
+        return delays.select(
+            F.col("trip_id").alias(f"{name}_trip_id"), F.col("stop_id").alias(f"{name}_stop_id"),
+            F.col("delay_seconds").alias(f"{name}_delay"),
+        )
+
+    seen = scored_transfers.join(side("from"), ["from_trip_id", "from_stop_id"]).join(side("to"), ["to_trip_id", "to_stop_id"])
+    missed = F.col("slack_seconds") + F.col("to_delay") - F.col("from_delay") < 0
+    counts = seen.groupBy("risk_tenths").agg(F.count(F.lit(1)).alias("transfer_count"), F.count_if(missed).alias("missed_count"))
+    return counts.select(
+        (F.col("risk_tenths") / F.lit(10.0)).alias("risk_score"), "transfer_count", "missed_count",
+        (F.col("missed_count") / F.col("transfer_count")).alias("missed_share"),
+    )

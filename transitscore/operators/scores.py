@@ -93,3 +93,22 @@ def trips_per_route(raw_trips: DataFrame, config: ScoringConfig = DEFAULT) -> Da
         .orderBy("route_id")
         .limit(config.trips_per_route_rows)
     )
+
+
+def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every route of two published score tables with both scores and explanations (NULL where a
+    table lacks the route), their difference and whether the route was added, removed, changed or
+    stayed the same. Differences under a millionth are rounding and count as 0."""
+    def side(routes: DataFrame, name: str) -> DataFrame:
+        return routes.select(
+            "route_id", F.col("reliability_score").alias(f"{name}_score"), F.col("explanation").alias(f"{name}_explanation"),
+            F.lit(True).alias(f"in_{name}"),
+        )
+
+    change = F.col("new_score") - F.col("old_score")
+    both = side(old, "old").join(side(new, "new"), "route_id", "full").withColumn(
+        "score_change", F.when(F.abs(change) < 1e-6, F.lit(0.0)).otherwise(change)
+    )
+    same = F.col("score_change").eqNullSafe(F.lit(0.0)) & F.col("old_explanation").eqNullSafe(F.col("new_explanation"))
+    kind = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").when(same, "same").otherwise("changed")
+    return both.select("route_id", "old_score", "new_score", "score_change", "old_explanation", "new_explanation", kind.alias("change"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitscore.functions.columns import as_float, as_int, time_hour, time_seconds
@@ -122,3 +124,34 @@ def require_clean_stop_times(raw_stop_times: DataFrame, raw_trips: DataFrame) ->
     if bad:
         detail = ", ".join(f"{r['reason']}={r['count']}" for r in bad)
         raise QuarantineError(f"stop_times failed validation: {detail}")
+
+
+def timetable_audit(stop_times: DataFrame, trips: DataFrame, stops: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Rows that break what the models assume of keys, references and times, one count per check.
+
+    ``stop_times`` are staged. Rows are counted per id first, so a hub or a busy trip is one row
+    when ids are compared. Empty and NULL stations are no reference, and NULL times never fail.
+    """
+    trip_ids, stop_ids = trips.select("trip_id").distinct(), stops.select("stop_id").distinct()
+    station = stops.where("parent_station != ''").groupBy(F.col("parent_station").alias("stop_id"))
+    pair = transfers.groupBy("from_stop_id", "to_stop_id").count()
+    for side in ("from", "to"):
+        known = stop_ids.select(F.col("stop_id").alias(f"{side}_stop_id"), F.lit(True).alias(f"{side}_known"))
+        pair = pair.join(known, f"{side}_stop_id", "left")
+    earlier = Window.partitionBy("trip_id").orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
+    left = stop_times.where("stop_sequence IS NOT NULL").withColumn("_left", F.max("departure_seconds").over(earlier))
+    failing = {
+        "repeated_trip": trips.groupBy("trip_id").count().where("count > 1"),
+        "repeated_stop": stops.groupBy("stop_id").count().where("count > 1"),
+        "unused_trip": trips.groupBy("trip_id").count().join(stop_times.select("trip_id").distinct(), "trip_id", "left_anti"),
+        "unknown_trip": stop_times.groupBy("trip_id").count().join(trip_ids, "trip_id", "left_anti"),
+        "unknown_stop": stop_times.groupBy("stop_id").count().join(stop_ids, "stop_id", "left_anti"),
+        "unknown_station": station.count().join(stop_ids, "stop_id", "left_anti"),
+        "unknown_transfer_stop": pair.where("from_known IS NULL OR to_known IS NULL"),
+        "time_runs_back": left.where("arrival_seconds < _left").select(F.lit(1).alias("count")),
+    }
+    counts = [
+        rows.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("failed_rows")).select(F.lit(name).alias("check_name"), "failed_rows")
+        for name, rows in failing.items()
+    ]
+    return reduce(DataFrame.unionAll, counts)

@@ -176,18 +176,17 @@ def static_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_marker(spark: SparkSession, warehouse: str, version: str) -> None:
-    """Moves ``CURRENT`` to a new version: written aside, then renamed over the old one."""
-    jvm = spark._jvm
+    """Moves ``CURRENT`` to a new version: written aside, then renamed over the old one in one step,
+    so there is a current version at all times."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    final, aside = (hadoop.Path(f"{warehouse}/{name}") for name in ("CURRENT", f"_CURRENT.{version}"))
     conf = spark._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(f"{warehouse}/CURRENT")
-    aside = jvm.org.apache.hadoop.fs.Path(f"{warehouse}/_CURRENT.{version}")
-    fs = final.getFileSystem(conf)
-    out = fs.create(aside, True)
+    out = final.getFileSystem(conf).create(aside, True)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(aside, final)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(final.toUri(), conf).rename(aside, final, replace)
 
 
 def current_version(spark: SparkSession, warehouse: str) -> str | None:
@@ -217,7 +216,15 @@ def refresh_static(
     but a raw table lacks are NULL, and a missing transfers table counts as empty."""
     az.require_archives(archives)
     snapshot_archives(archives, f"{warehouse}/snapshots", run_id)
-    version = f"{warehouse}/versions/{run_id}"
+    published = score_archives(spark, archives, f"{warehouse}/versions/{run_id}", config, strict)
+    _write_marker(spark, warehouse, run_id)
+    return published
+
+
+def score_archives(
+    spark: SparkSession, archives: DataFrame, version: str, config: ScoringConfig = DEFAULT, strict: bool = False
+) -> DataFrame:
+    """Raw, quarantine and model tables of ``archives`` under ``version``; returns the route scores."""
     load_raw_tables(spark, archives, f"{version}/raw")
 
     def raw(name: str) -> DataFrame:
@@ -230,9 +237,7 @@ def refresh_static(
     if strict:
         require_clean_stop_times(models.raw_stop_times, models.raw_trips)
     models.stop_times_quarantine.write.mode("overwrite").parquet(f"{version}/quarantine/stop_times")
-    published = build_model_tables(spark, models, f"{version}/models", config)
-    _write_marker(spark, warehouse, run_id)
-    return published
+    return build_model_tables(spark, models, f"{version}/models", config)
 
 
 def static_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,3 +245,18 @@ def static_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_run_folder(spark, "static-refresh")
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
     return refresh_static(spark, _archives(spark, data_dir), warehouse, run_id)
+
+
+def route_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest refresh changed: each route's score and explanation in the last two runs whose
+    archives were kept."""
+    snapshots = read_table(spark, data_dir, "archive_snapshots")
+    runs = [r.run_id for r in snapshots.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
+    root = new_run_folder(spark, "route-score-changes")
+    published = [
+        score_archives(
+            spark, snapshots.where(F.col("run_id") == run).select(F.col("file_name").alias("path"), "length", "content"), f"{root}/{run}"
+        )
+        for run in runs
+    ]
+    return scores.score_changes(published[1] if len(runs) > 1 else published[0].limit(0), published[0])

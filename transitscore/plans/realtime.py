@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import realtime
+from transitscore.plans.static import StaticModels
 from transitscore.sources import messages
-from transitscore.sources.tables import (
-    delete_own_path,
-    new_run_folder,
-    read_table,
-    stored,
-)
+from transitscore.sources.tables import new_run_folder, read_table, stored
 
 STOP_TABLE = "realtime_stop_reliability"
 ROUTE_TABLE = "realtime_route_reliability"
+_STATISTICS = (
+    "window_start timestamp, window_end timestamp, avg_abs_prediction_drift_seconds double, "
+    "stddev_prediction_drift_seconds double, update_count bigint, trip_count bigint"
+)
+STOP_WINDOW_SCHEMA = f"route_id string, stop_id string, {_STATISTICS}"
+ROUTE_WINDOW_SCHEMA = f"route_id string, {_STATISTICS}, stop_count bigint"
+WINDOW_SCHEMAS = {STOP_TABLE: STOP_WINDOW_SCHEMA, ROUTE_TABLE: ROUTE_WINDOW_SCHEMA}
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +111,30 @@ def drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return realtime.drift_timeline(_models(spark, data_dir).stop_windows)
 
 
+SERVICE_DAY = dt.datetime(2027, 1, 4, tzinfo=dt.timezone.utc)
+
+
+def _delays(spark: SparkSession, data_dir: str, day: dt.datetime) -> DataFrame:
+    stop_times = StaticModels.from_folder(spark, data_dir).stg_stop_times
+    return realtime.trip_delays(_models(spark, data_dir).decoded, stop_times, day)
+
+
+def schedule_delay(spark: SparkSession, data_dir: str, day: dt.datetime = SERVICE_DAY) -> DataFrame:
+    """How late trips really arrive, per route and stop, on one service day."""
+    return realtime.schedule_delay(_delays(spark, data_dir, day))
+
+
+def transfer_risk_backtest(spark: SparkSession, data_dir: str, day: dt.datetime = SERVICE_DAY) -> DataFrame:
+    """Checks the scheduled transfer risk against the arrivals of one service day."""
+    delays = stored(_delays(spark, data_dir, day), "trip-delays")
+    return realtime.transfer_risk_backtest(StaticModels.from_folder(spark, data_dir).scored_transfers, delays)
+
+
+def realtime_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed sends: how much decodes, and which times and delays it supplies."""
+    return messages.realtime_feed_health(_records(spark, data_dir))
+
+
 def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the records that do not decode to a table of their own and returns it."""
     return stored(messages.corrupt_message_quarantine(_records(spark, data_dir)), "corrupt-messages")
@@ -123,86 +150,64 @@ def feed_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # Window tables on storage ---------------------------------------------------------------
 
 
-def _with_window_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("window_date", F.to_date("window_start"))
-
-
 def write_window_table(df: DataFrame, path: str) -> None:
-    """Writes a window table partitioned by window date, replacing only the dates present
-    in ``df`` (dynamic partition overwrite); other dates stay as they are."""
+    """Writes a window table partitioned by window date, in place of an earlier one."""
     (
-        _with_window_date(df)
+        df.withColumn("window_date", F.to_date("window_start"))
         .hint("rebalance", "window_date")
         .sortWithinPartitions("route_id", "window_start")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_date")
         .parquet(path)
     )
 
 
-def read_window_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("window_date")
+def read_window_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored window table with its ``window_date``; it may have no rows left."""
+    return spark.read.schema(f"{schema}, window_date date").parquet(path)
 
 
 def realtime_backfill_to(models: RealtimeModels, root: str) -> dict[str, str]:
     """Rebuilds both window tables under ``root`` from the whole message history."""
-    paths = {STOP_TABLE: f"{root}/{STOP_TABLE}", ROUTE_TABLE: f"{root}/{ROUTE_TABLE}"}
-    write_window_table(models.stop_windows, paths[STOP_TABLE])
-    write_window_table(models.route_windows, paths[ROUTE_TABLE])
+    paths = {name: f"{root}/{name}" for name in WINDOW_SCHEMAS}
+    drift = stored(models.drift, "drift")  # both tables come from it
+    write_window_table(realtime.stop_reliability_windows(drift, models.config), paths[STOP_TABLE])
+    write_window_table(realtime.route_reliability_windows(drift, models.config), paths[ROUTE_TABLE])
     return paths
 
 
 def realtime_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rebuild of both window tables (every window, late signals included); returns the
     route window table as written."""
-    root = new_run_folder(spark, "realtime-backfill")
-    paths = realtime_backfill_to(_models(spark, data_dir), root)
-    return read_window_table(spark, paths[ROUTE_TABLE])
+    paths = realtime_backfill_to(_models(spark, data_dir), new_run_folder(spark, "realtime-backfill"))
+    return read_window_table(spark, paths[ROUTE_TABLE], ROUTE_WINDOW_SCHEMA).drop("window_date")
 
 
 def expire_windows(
-    spark: SparkSession, path: str, out_path: str, now: dt.datetime,
-    config: ScoringConfig = DEFAULT,
+    spark: SparkSession, path: str, schema: str, now: dt.datetime, config: ScoringConfig = DEFAULT
 ) -> tuple[int, int]:
-    """Writes the window table at ``path`` without rows whose ``window_end`` lies before
-    ``now - retention`` to ``out_path``, stored by window date like its source. Dates that
-    expired entirely are pruned at the scan and produce no folder, so storage units that
-    became empty disappear; a row ending exactly at the cutoff is kept. The source is left
-    as it is for the caller to swap. Returns ``(deleted_rows, remaining_rows)``."""
+    """Rewrites the window table at ``path`` without the rows whose ``window_end`` lies before
+    ``now - retention``; one that ends exactly then stays. Returns ``(deleted, remaining)`` rows.
+
+    Only dates that may hold remaining rows are read, and dates without any lose their folder.
+    The remaining rows are first stored in the shared working folder, where they still are if the
+    rewrite is interrupted.
+    """
     cutoff = now - dt.timedelta(hours=config.retention_hours)
-    table = spark.read.parquet(path)
+    table = read_window_table(spark, path, schema)
     total = table.count()
-    kept = table.where(
-        (F.col("window_date") >= F.lit((cutoff - dt.timedelta(days=1)).date()))
-        & (F.col("window_end") >= F.lit(cutoff))
+    kept = stored(
+        table.where(
+            (F.col("window_date") >= F.lit((cutoff - dt.timedelta(days=1)).date())) & (F.col("window_end") >= F.lit(cutoff))
+        ).drop("window_date"),
+        "retained-windows",
     )
-    (
-        kept.hint("rebalance", "window_date")
-        .sortWithinPartitions("route_id", "window_start")
-        .write.mode("overwrite")
-        .partitionBy("window_date")
-        .parquet(out_path)
-    )
-    remaining = spark.read.schema(table.schema).parquet(out_path).count()
+    remaining = kept.count()
+    if remaining < total:
+        write_window_table(kept, path)
     return total - remaining, remaining
 
 
-def realtime_retention_at(
-    spark: SparkSession, paths: dict[str, str], now: dt.datetime, config: ScoringConfig = DEFAULT
-) -> tuple[DataFrame, dict[str, str]]:
-    """Expires both window tables; returns the report and the paths of the new versions."""
-    rows, new_paths = [], {}
-    for table in (STOP_TABLE, ROUTE_TABLE):
-        new_paths[table] = f"{paths[table]}__retained"
-        deleted, remaining = expire_windows(spark, paths[table], new_paths[table], now, config)
-        rows.append((table, deleted, remaining))
-    report = spark.createDataFrame(
-        rows, "table_name string, deleted_rows bigint, remaining_rows bigint"
-    )
-    return report, new_paths
-
-
 # The instant the retention query is evaluated at by default: a fixed argument, never the
 # clock, so reruns over the same history give the same report.
 RETENTION_NOW = dt.datetime(2027, 1, 5, 9, 0, 0, tzinfo=dt.timezone.utc)
@@ -211,12 +216,8 @@ RETENTION_NOW = dt.datetime(2027, 1, 5, 9, 0, 0, tzinfo=dt.timezone.utc)
 def realtime_retention(
     spark: SparkSession, data_dir: str, now: dt.datetime = RETENTION_NOW
 ) -> DataFrame:
-    """Builds both window tables, expires rows older than the retention period before
-    ``now`` and reports deleted and remaining rows per table. The expired versions were made
-    by this run and are removed once the retained versions are written."""
-    root = new_run_folder(spark, "realtime-retention")
-    paths = realtime_backfill_to(_models(spark, data_dir), root)
-    report, _ = realtime_retention_at(spark, paths, now)
-    for path in paths.values():
-        delete_own_path(spark, path)
-    return report
+    """Builds both window tables, removes the rows older than the retention period before ``now``
+    from each and reports how many went and stayed."""
+    paths = realtime_backfill_to(_models(spark, data_dir), new_run_folder(spark, "realtime-retention"))
+    rows = [(name, *expire_windows(spark, paths[name], schema, now)) for name, schema in WINDOW_SCHEMAS.items()]
+    return spark.createDataFrame(rows, "table_name string, deleted_rows bigint, remaining_rows bigint")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import itineraries as it
+from transitscore.operators.realtime import latest_route_window, realtime_route_risk
 from transitscore.plans.realtime import RealtimeModels, use_utc
 from transitscore.plans.static import StaticModels
-from transitscore.sources.tables import new_run_folder, read_table
+from transitscore.sources.tables import new_run_folder, read_table, stored
 
 
 class ItineraryModels:
@@ -42,6 +43,25 @@ class ItineraryModels:
             config,
         )
 
+    def publish(self) -> None:
+        """Stores the parsed candidates, the route scores and the route windows once; everything
+        after that reads the stored tables."""
+        self.candidates = stored(self.candidates, "candidates")
+        self.route_scores = stored(self.route_scores, "route-scores")
+        self.route_windows = stored(self.route_windows, "route-windows")
+
+    @cached_property
+    def route_scores(self) -> DataFrame:
+        return self.static.route_explanations.select("route_id", "reliability_score", "explanation")
+
+    @cached_property
+    def route_windows(self) -> DataFrame:
+        return self.realtime.route_windows
+
+    @cached_property
+    def route_risk(self) -> DataFrame:
+        return realtime_route_risk(latest_route_window(self.route_windows), self.config)
+
     @cached_property
     def scanned(self) -> DataFrame:
         return it.itinerary_scan(self.responses)
@@ -60,11 +80,11 @@ class ItineraryModels:
 
     @cached_property
     def static_scores(self) -> DataFrame:
-        return it.static_score_lookup(self.requested_routes, self.static.route_explanations)
+        return it.static_score_lookup(self.requested_routes, self.route_scores)
 
     @cached_property
     def leg_scores(self) -> DataFrame:
-        return it.leg_scores(self.candidates, self.static_scores, self.realtime.route_risk, self.config)
+        return it.leg_scores(self.candidates, self.static_scores, self.route_risk, self.config)
 
     @cached_property
     def summaries(self) -> DataFrame:
@@ -96,9 +116,7 @@ class ItineraryModels:
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return it.itinerary_ranking(
-            self.candidates, self.ranks, self.fastest, self.summaries, self.transit_legs
-        )
+        return it.itinerary_ranking(self.summaries)
 
 
 def _models(spark: SparkSession, data_dir: str) -> ItineraryModels:
@@ -180,6 +198,7 @@ def itinerary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request job: builds the static and realtime inputs, ranks every stored response
     and writes the ranked table; returns the table as written."""
     models = _models(spark, data_dir)
+    models.publish()
     path = f"{new_run_folder(spark, 'itinerary-ranking')}/ranked_itineraries"
     write_ranking(models, path)
     return spark.read.parquet(path)
@@ -187,9 +206,21 @@ def itinerary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_response(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _models(spark, data_dir)
+    models.publish()
     return it.route_response(models.responses, models.ranking)
 
 
+def request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all requests from the stored tables as they stood when each response arrived, to see
+    where live drift changed the recommendation."""
+    models = _models(spark, data_dir)
+    models.publish()
+    windows = realtime_route_risk(models.route_windows, models.config, "window_end")
+    known = it.known_route_risk(models.candidates, models.responses, windows)
+    legs = it.leg_scores(models.candidates, models.static_scores, known, models.config)
+    return it.request_replay(models.responses, models.candidates, legs)
+
+
 def route_combined_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     static = StaticModels.from_folder(spark, data_dir)

@@ -252,5 +252,11 @@ def stop_times_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(_models(spark, data_dir).stop_times_quarantine, "stop-times-quarantine")
 
 
+def timetable_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests the timetable for what the models assume of it."""
+    models = _models(spark, data_dir)
+    return staging.timetable_audit(models.stg_stop_times, models.raw_trips, models.raw_stops, models.raw_transfers)
+
+
 def trips_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.trips_per_route(read_raw_timetable(spark, data_dir, "trips"))

@@ -23,6 +23,9 @@ RECORD_SCHEMA = (
     "value binary, headers array<struct<key:string,value:binary>>"
 )
 
+STREAM_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value binary, feed string"
+CORRUPT_SCHEMA = "partition int, offset bigint, feed string, value_length int"
+
 _UPDATE_TYPE = pa.struct(
     [
         ("entity_idx", pa.int32()),
@@ -34,6 +37,8 @@ _UPDATE_TYPE = pa.struct(
         ("arrival_has_time", pa.bool_()),
     ]
 )
+# Stop time updates of a message, and how many of them carry each field.
+SUPPLIED = ("stop_update", "arrival_time", "arrival_delay", "departure_time", "departure_delay")
 _DECODED_ARROW = pa.schema(
     [
         ("partition", pa.int32()),
@@ -43,13 +48,14 @@ _DECODED_ARROW = pa.schema(
         ("decoded", pa.bool_()),
         ("feed_timestamp", pa.int64()),
         ("updates", pa.list_(_UPDATE_TYPE)),
+        ("supplied", pa.list_(pa.int64())),
     ]
 )
 DECODED_SCHEMA = (
     "partition int, offset bigint, feed string, value_length int, decoded boolean, "
     "feed_timestamp bigint, "
     "updates array<struct<entity_idx:int,update_idx:int,trip_id:string,route_id:string,"
-    "stop_id:string,arrival_time:bigint,arrival_has_time:boolean>>"
+    "stop_id:string,arrival_time:bigint,arrival_has_time:boolean>>, supplied array<bigint>"
 )
 
 DECODED_COLUMNS = (
@@ -96,6 +102,13 @@ def _stop_updates(message) -> list[dict]:
     return rows
 
 
+def _supplied(message) -> list[int]:
+    """The counts that ``SUPPLIED`` names, over all stop time updates, also those without ids."""
+    found = [u for e in message.entity if e.HasField("trip_update") for u in e.trip_update.stop_time_update]
+    events = [[u.arrival for u in found], [u.departure for u in found]]
+    return [len(found), *(sum(x.HasField(field) for x in side) for side in events for field in ("time", "delay"))]
+
+
 def _decode_batches(fail_fast: bool):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         message_class = feed_message_class()
@@ -104,7 +117,7 @@ def _decode_batches(fail_fast: bool):
             offsets = batch.column("offset").to_pylist()
             values = batch.column("value").to_pylist()
             lengths = [None if v is None else len(v) for v in values]
-            decoded, stamps, updates = [], [], []
+            decoded, stamps, updates, supplied = [], [], [], []
             for partition, offset, value in zip(partitions, offsets, values):
                 message = message_class()
                 ok = value is not None
@@ -124,11 +137,13 @@ def _decode_batches(fail_fast: bool):
                     decoded.append(False)
                     stamps.append(None)
                     updates.append([])
+                    supplied.append(None)
                     continue
                 decoded.append(True)
                 header = message.header
                 stamps.append(header.timestamp if header.HasField("timestamp") else 0)
                 updates.append(found)
+                supplied.append(_supplied(message))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(partitions, pa.int32()),
@@ -138,6 +153,7 @@ def _decode_batches(fail_fast: bool):
                     pa.array(decoded, pa.bool_()),
                     pa.array(stamps, pa.int64()),
                     pa.array(updates, pa.list_(_UPDATE_TYPE)),
+                    pa.array(supplied, pa.list_(pa.int64())),
                 ],
                 schema=_DECODED_ARROW,
             )
@@ -183,6 +199,17 @@ def corrupt_message_quarantine(records: DataFrame) -> DataFrame:
     )
 
 
+def realtime_feed_health(records: DataFrame) -> DataFrame:
+    """Per feed: its records, those that do not decode, and over the others how many stop time
+    updates there are and carry each time and delay. A field that is present with 0 counts."""
+    return decode_records(records).groupBy("feed").agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.count_if(~F.col("decoded")).alias("corrupt_count"),
+        *(F.coalesce(F.sum(F.col("supplied")[i]), F.lit(0)).alias(f"{name}_count") for i, name in enumerate(SUPPLIED)),
+        F.max("feed_timestamp").alias("last_feed_timestamp"),
+    )
+
+
 def feed_record_publish(records: DataFrame, topic: str = "gtfs.trip_updates") -> DataFrame:
     """Records ready to publish: payload unchanged, no key, one ``feed`` header. Source
     partition and offset identify each record; a writer keyed by feed keeps offset order."""
