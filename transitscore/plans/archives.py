@@ -23,6 +23,7 @@ from transitscore.sources.tables import (
     new_run_folder,
     path_exists,
     read_table,
+    stored,
     with_text_columns,
 )
 
@@ -216,28 +217,29 @@ def refresh_static(
     but a raw table lacks are NULL, and a missing transfers table counts as empty."""
     az.require_archives(archives)
     snapshot_archives(archives, f"{warehouse}/snapshots", run_id)
-    published = score_archives(spark, archives, f"{warehouse}/versions/{run_id}", config, strict)
+    version = f"{warehouse}/versions/{run_id}"
+    models = archived_models(spark, archives, f"{version}/raw", config)
+    if strict:
+        require_clean_stop_times(models.raw_stop_times, models.raw_trips)
+    models.stop_times_quarantine.write.mode("overwrite").parquet(f"{version}/quarantine/stop_times")
+    published = build_model_tables(spark, models, f"{version}/models", config)
     _write_marker(spark, warehouse, run_id)
     return published
 
 
-def score_archives(
-    spark: SparkSession, archives: DataFrame, version: str, config: ScoringConfig = DEFAULT, strict: bool = False
-) -> DataFrame:
-    """Raw, quarantine and model tables of ``archives`` under ``version``; returns the route scores."""
-    load_raw_tables(spark, archives, f"{version}/raw")
+def archived_models(
+    spark: SparkSession, archives: DataFrame, raw_root: str, config: ScoringConfig = DEFAULT
+) -> StaticModels:
+    """The static models over the raw tables of ``archives``, which are loaded under ``raw_root``."""
+    load_raw_tables(spark, archives, raw_root)
 
     def raw(name: str) -> DataFrame:
-        path = f"{version}/raw/{name}"
+        path = f"{raw_root}/{name}"
         if name == "transfers" and not path_exists(spark, path):
             return empty_text_table(spark, RAW_COLUMNS[name])
         return with_text_columns(spark.read.parquet(path), RAW_COLUMNS[name])
 
-    models = StaticModels(raw("stop_times"), raw("trips"), raw("stops"), raw("transfers"), config)
-    if strict:
-        require_clean_stop_times(models.raw_stop_times, models.raw_trips)
-    models.stop_times_quarantine.write.mode("overwrite").parquet(f"{version}/quarantine/stop_times")
-    return build_model_tables(spark, models, f"{version}/models", config)
+    return StaticModels(raw("stop_times"), raw("trips"), raw("stops"), raw("transfers"), config)
 
 
 def static_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +255,8 @@ def route_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "archive_snapshots")
     runs = [r.run_id for r in snapshots.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
     root = new_run_folder(spark, "route-score-changes")
-    published = [
-        score_archives(
-            spark, snapshots.where(F.col("run_id") == run).select(F.col("file_name").alias("path"), "length", "content"), f"{root}/{run}"
-        )
-        for run in runs
-    ]
+    published = []
+    for run in runs:
+        archives = snapshots.where(F.col("run_id") == run).select(F.col("file_name").alias("path"), "content")
+        published.append(stored(archived_models(spark, archives, f"{root}/{run}").published_routes, "published-routes"))
     return scores.score_changes(published[1] if len(runs) > 1 else published[0].limit(0), published[0])
