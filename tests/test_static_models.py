@@ -32,6 +32,7 @@ CASES = [
     (static.route_explanations, static_sql.ROUTE_EXPLANATIONS_SQL),
     (static.published_routes, static_sql.PUBLISHED_ROUTES_SQL),
     (static.stop_times_quarantine, static_sql.STOP_TIMES_QUARANTINE_SQL),
+    (static.timetable_audit, static_sql.TIMETABLE_AUDIT_SQL),
     (static.trips_per_route, static_sql.TRIPS_PER_ROUTE_SQL),
 ]
 

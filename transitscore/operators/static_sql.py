@@ -267,3 +267,32 @@ WHERE reason IS NOT NULL"""
 TRIPS_PER_ROUTE_SQL = """
 SELECT route_id, count(*) AS trips FROM trips GROUP BY route_id ORDER BY route_id LIMIT 50
 """
+
+TIMETABLE_AUDIT_SQL = f"""
+WITH staged AS ({STG_STOP_TIMES_SQL})
+SELECT 'repeated_trip' AS check_name, count(*) AS failed_rows
+FROM trips WHERE trip_id IN (SELECT trip_id FROM trips GROUP BY trip_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'repeated_stop', count(*)
+FROM stops WHERE stop_id IN (SELECT stop_id FROM stops GROUP BY stop_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'unused_trip', count(*) FROM trips WHERE trip_id NOT IN (SELECT trip_id FROM stop_times)
+UNION ALL
+SELECT 'unknown_trip', count(*) FROM stop_times WHERE trip_id NOT IN (SELECT trip_id FROM trips)
+UNION ALL
+SELECT 'unknown_stop', count(*) FROM stop_times WHERE stop_id NOT IN (SELECT stop_id FROM stops)
+UNION ALL
+SELECT 'unknown_station', count(*)
+FROM stops WHERE parent_station <> '' AND parent_station NOT IN (SELECT stop_id FROM stops)
+UNION ALL
+SELECT 'unknown_transfer_stop', count(*)
+FROM transfers
+WHERE from_stop_id NOT IN (SELECT stop_id FROM stops) OR to_stop_id NOT IN (SELECT stop_id FROM stops)
+UNION ALL
+SELECT 'time_runs_back', count(*)
+FROM staged later
+WHERE EXISTS (
+  SELECT 1 FROM staged earlier
+  WHERE earlier.trip_id = later.trip_id AND earlier.stop_sequence < later.stop_sequence
+    AND earlier.departure_seconds > later.arrival_seconds)
+"""
