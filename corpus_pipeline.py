@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from transitscore.llm.decontamination import without_benchmark_passages
 from transitscore.llm.jaccard_join import one_of_each_group
 from transitscore.llm.mixing import mixed_to_targets
-from transitscore.llm.quality_classifier import quality_scores
+from transitscore.llm.quality_classifier import quality_score
 from transitscore.llm.queries import DOMAIN_SHARES, GOOD_SCORE, domains, held_out
 from transitscore.llm.secret_scan import without_secrets
 from transitscore.sources.tables import read_table, stored
@@ -20,9 +20,8 @@ from transitscore.sources.tables import read_table, stored
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     labels = read_table(spark, data_dir, "labels")
-    scores = quality_scores(docs, labels, learn_from=~held_out(F.col("doc_id")))
-    poor = scores.filter(F.col("score") < GOOD_SCORE).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    score = quality_score(docs, labels, learn_from=~held_out(F.col("doc_id")))
+    return docs.filter(score(F.col("text")) >= GOOD_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +42,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds ``rate``, how often to read each document; those with a rate of 0 go."""
     rates = mixed_to_targets(docs, domains(read_table(spark, data_dir, "labels")), DOMAIN_SHARES)
-    unread = rates.groupBy("doc_id").agg(F.max("rate").alias("rate"))
-    return docs.join(unread, docs["doc_id"].eqNullSafe(unread["doc_id"])).filter("rate > 0").select(*(docs[c] for c in docs.columns), "rate")
+    of_id = rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).filter("rate > 0")
+    own = [docs[c] for c in docs.columns if c != "rate"]
+    return docs.join(of_id, docs["doc_id"].eqNullSafe(of_id["doc_id"])).select(*own, of_id["rate"])
 
 
 STAGES = [

@@ -59,5 +59,5 @@ def test_finds_every_planted_item(spark):
     for r in (r for r in found if r.doc_id is not None):
         assert distance(wanted[r.item_id].lower(), texts[r.doc_id][r.start : r.end].lower()) == r.edits <= 3
     kept = without_benchmark_passages(df, bench)
-    assert kept.columns == df.columns and kept.count() == len(rows) - 40
+    assert kept.columns == df.columns and kept.count() == len(rows) - 41
     assert benchmark_passages(df, bench.limit(0)).collect() == [] == benchmark_passages(df.limit(0), bench).collect()

@@ -172,7 +172,10 @@ def benchmark_passages(
     return out.withColumnRenamed("id", id_col)
 
 
-def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark item. Documents without an id stay."""
-    found = benchmark_passages(documents, benchmark, id_col).select(id_col).distinct()
-    return documents.join(found, id_col, "left_anti").select(documents.columns)
+def without_benchmark_passages(
+    documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The documents that hold no benchmark item. Each is judged by its own text, also where ids are null or repeated."""
+    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    found = benchmark_passages(documents.select(row.alias("_row"), text_col), benchmark, "_row", text_col).select("_row").distinct()
+    return documents.join(found, row == found["_row"], "left_anti")

@@ -7,7 +7,7 @@ covariances come from sums over all labelled rows, which Spark adds up.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitscore.llm.text_arrays import BYTES, NOT_SPACE, flat_bytes, owners, pieces, words_of
-from transitscore.sources.tables import stored
 
 CAPITALS = (BYTES >= 65) & (BYTES <= 90)
 SMALL = (BYTES >= 97) & (BYTES <= 122)
@@ -140,36 +139,45 @@ def fitted(labelled: DataFrame, to_common: float = 0.1, to_diagonal: float = 0.0
     return Discriminant(total[:, 0, 1:] / count[:, None], np.array(factors), np.array(weights))
 
 
-def quality_scores(
+def quality_score(
     documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", learn_from: Column | None = None,
-) -> DataFrame:
-    """The chance of each document to be of good quality, judged by its text alone.
+) -> Callable[[Column], Column]:
+    """Learns from labelled documents to score any text column by the chance (0 to 1) of good quality.
 
     ``labels`` has 0 or 1 for some ids; only those that meet ``learn_from`` (a condition on the id
-    column) are learned from. Returns a row for each input row: the id and ``score`` (0 to 1). Null
-    texts count as empty, and these are scored too. Null ids and labels teach nothing, labels given
-    twice count twice. Without two rows of either label every score is 1.
+    column) are learned from. Null ids and labels teach nothing, labels given twice count twice. Without
+    two rows of either label every score is 1. Null texts count as empty, and these are scored too.
     """
     docs = documents.select(F.col(id_col), F.col(text_col).alias("text"))
+    id_type = docs.schema[id_col].dataType.simpleString()
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             rows = statistics(batch.column("text"))
             offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(STATISTICS)
             yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.ListArray.from_arrays(offsets, rows.ravel())], [id_col, "stats"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    stats = stored(docs.mapInArrow(judged, f"`{id_col}` {id_type}, stats array<double>"), "text-statistics")
     known = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1)")
     if learn_from is not None:
         known = known.filter(learn_from)
+    stats = docs.mapInArrow(described, f"`{id_col}` {id_type}, stats array<double>")
     model = fitted(stats.join(known, id_col).select("stats", "label"))
     if model is None:
-        return stats.select(id_col, F.lit(1.0).alias("score"))
+        return lambda text: F.lit(1.0)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(statistics(p.column("text"))) for p in parts)]))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), pa.array(model.scores(_matrix(batch.column("stats"))))], [id_col, "score"])
+    return score
 
-    return stats.mapInArrow(scored, f"`{id_col}` {id_type}, score double")
+
+def quality_scores(
+    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    label_col: str = "quality", learn_from: Column | None = None,
+) -> DataFrame:
+    """The id and ``score`` of every document, as :func:`quality_score` judges its text; a row for each input row."""
+    score = quality_score(documents, labels, id_col, text_col, label_col, learn_from)
+    return documents.select(id_col, score(F.col(text_col)).alias("score"))

@@ -92,9 +92,9 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
 
 def secrets(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: DataFrame | None = None,
-    evidence: float = 8.0, sample: int = 2000,
+    evidence: float = 8.0, sample: int = 2000, found_col: str = "secrets",
 ) -> DataFrame:
-    """``documents`` with a column ``secrets`` of what was found in each text.
+    """``documents`` with a column ``found_col`` of what was found in each text.
 
     It is an array of ``kind``, ``start`` and ``end`` (characters, end exclusive), sorted by start:
 
@@ -131,7 +131,7 @@ def secrets(
         return F.array_sort(F.concat(known, others))
 
     names = F.array(*map(F.lit, KINDS))
-    return documents.withColumn("secrets", F.transform(let(certain, with_random), lambda s: F.struct(
+    return documents.withColumn(found_col, F.transform(let(certain, with_random), lambda s: F.struct(
         F.get(names, s["order"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
     )))
 
@@ -140,11 +140,11 @@ def without_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """``documents`` with ``mark`` in place of each secret. Null texts stay null."""
     text = F.col(text_col)
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
-    clean = F.aggregate("secrets", start, lambda a, s: F.struct(
+    clean = F.aggregate("_secrets", start, lambda a, s: F.struct(
         F.greatest(a["end"], s["end"]).alias("end"),
         F.when(s["start"] < a["end"], a["text"]).otherwise(
             F.concat(a["text"], F.substring(text, (a["end"] + 1).cast("int"), (s["start"] - a["end"]).cast("int")), F.lit(mark))
         ).alias("text"),
     ), lambda a: F.concat(a["text"], F.substring(text, (a["end"] + 1).cast("int"), F.length(text))))
-    found = secrets(documents, id_col, text_col)
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, clean).otherwise(text)).select(documents.columns)
+    found = secrets(documents, id_col, text_col, found_col="_secrets")
+    return found.withColumn(text_col, F.when(F.size("_secrets") > 0, clean).otherwise(text)).select(documents.columns)
