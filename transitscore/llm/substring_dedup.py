@@ -34,6 +34,8 @@ MAX_CELL_BITS = 28
 BLOCKS = 256
 #: Anchors that a partition gathers before it sends its counts on.
 GATHERED = 4_000_000
+#: Bytes of text within which repeated runs are settled before any are sent on.
+SETTLED_BYTES = 1 << 22
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -117,7 +119,7 @@ def _merged_sketch(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
 def _repeated_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int, sketch) -> Iterator[pa.RecordBatch]:
     """Runs that may occur again: a row for each, with its hash, document and place."""
     rows = sketch.value
-    for batch in pieces(batches):
+    for batch in pieces(batches, limit=SETTLED_BYTES):
         words = words_of(batch.column("text"), NOT_SPACE)[0]
         starts, anchors, _ = _anchors(words, window)
         again = np.ones(len(starts), bool)

@@ -1,8 +1,9 @@
 """Whole Arrow text columns as NumPy arrays: words, their hashes, and hashes of word runs.
 
-Texts of a record batch are worked on together, as one run of bytes, in pieces of a few
-megabytes. A word is a run of bytes of a given set, so any set that holds all or none of the
-bytes from 0x80 up splits UTF-8 text at whole characters. Null texts count as empty.
+Texts of a record batch are worked on together, as one run of bytes, in pieces of about a megabyte:
+the arrays made from a piece take some fifty times as much. A word is a run of bytes of a given set, so
+any set that holds all or none of the bytes from 0x80 up splits UTF-8 text at whole characters. Null
+texts count as empty.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 PIECE_ROWS = (1 << 16) - 1
 
 BYTES = np.arange(256)
