@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitscore.llm.text_arrays import LOWER, flat_bytes, mixed, pieces
+from transitscore.sources.tables import stored
 
 Q = 12
 FILTER_BITS = 23
@@ -177,5 +178,7 @@ def without_benchmark_passages(
 ) -> DataFrame:
     """The documents that hold no benchmark item. Each is judged by its own text, also where ids are null or repeated."""
     row = F.xxhash64(F.col(id_col), F.col(text_col))
-    found = benchmark_passages(documents.select(row.alias("_row"), text_col), benchmark, "_row", text_col).select("_row").distinct()
+    matches = benchmark_passages(documents.select(row.alias("_row"), text_col), benchmark, "_row", text_col)
+    # Once stored, the keys have a known size: few are broadcast, and the documents need no shuffle.
+    found = stored(matches.select("_row").distinct(), "benchmark-leaks")
     return documents.join(found, row == found["_row"], "left_anti")
