@@ -15,8 +15,8 @@ def words(text: str | None) -> list[str]:
 def test_equals_brute_force(spark):
     lines = [prose(i, 30).replace("\n", " ") for i in range(6)]
     long_line = " ".join(lines)
-    texts = ["\n".join([lines[i % 6], notice + ".", lines[1]]) for i, notice in enumerate(NOTICES.values())]
-    texts += [long_line[: 200 * i] + " " + notice + " " + long_line for i, notice in enumerate(NOTICES.values())]
+    texts = ["\n".join([lines[i % 6], notice + ".", lines[1]]) for i, notice in enumerate(NOTICES)]
+    texts += [long_line[: 200 * i] + " " + notice + " " + long_line for i, notice in enumerate(NOTICES)]
     texts += ["ALL RIGHTS\nreserved", "cc-by cc by", "licensed under cc by 4.0", "all all rights reserved reserved", long_line, *ODD]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_words int").repartition(3)
     got = {r.doc_id: r for r in licence_notices(df).collect()}
@@ -28,14 +28,22 @@ def test_equals_brute_force(spark):
         assert sorted((p.label, p.start) for p in got[i].phrases) == sorted(places)
         # Notices in lines that are not cut, by comparing all word sets.
         want = {
-            label for line in (text or "").split("\n") if len(words(line)) <= 32 for label, notice in NOTICES.items()
+            label for line in (text or "").split("\n") if len(words(line)) <= 32 for notice, label in NOTICES.items()
             if len(set(words(notice)) & set(words(line))) >= 0.9 * len(set(words(notice))) - 1e-9
         }
         labels = {n.label for n in got[i].notices}
         assert want <= labels
         for n in got[i].notices:
-            notice, block = set(words(NOTICES[n.label])), set(found[n.start : n.end])
-            assert n.containment == len(notice & block) / len(notice) >= 0.9
-    for i, label in enumerate(NOTICES):
+            block = set(found[n.start : n.end])
+            held = [len(set(words(notice)) & block) / len(set(words(notice))) for notice, label in NOTICES.items() if label == n.label]
+            assert n.containment in held and n.containment >= 0.9
+    for i, label in enumerate(NOTICES.values()):
         assert label in {n.label for n in got[i].notices} & {n.label for n in got[len(NOTICES) + i].notices}
     assert licence_notices(df.limit(0)).collect() == []
+
+
+def test_short_mit_notices_are_found(spark):
+    lines = ["Released under the MIT License.", "This project is licensed under the MIT license.", "He teaches at MIT under the old rules."]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r.doc_id: {(n.label, n.containment) for n in r.notices} for r in licence_notices(df).collect()}
+    assert got == {0: {("mit", 1.0)}, 1: {("mit", 1.0)}, 2: set()}

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from transitscore.llm.text_arrays import ALPHANUMERIC, Words, owners, pieces, words_of
 
-#: Short notices as their licences recommend them.
+#: Short notices and openings of licence texts, each with the licence that it stands for.
 NOTICES = {
-    "all-rights-reserved": "All rights reserved",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "All rights reserved": "all-rights-reserved",
+    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+    "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
+    "Released under the MIT License": "mit",
+    "Licensed under the MIT License": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
 }
 #: Phrases that name a kind of licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -40,7 +42,8 @@ class _Vocabulary:
     """The distinct words of all notices; looks words up by hash."""
 
     def __init__(self, notices: Mapping[str, str]):
-        self.sets = {label: np.unique(_hashes(text)) for label, text in notices.items()}
+        self.labels = notices
+        self.sets = {notice: np.unique(_hashes(notice)) for notice in notices}
         self.hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.sets.values()]))
         self.seen = np.zeros(1 << 16, bool)
         self.seen[self.hashes >> np.uint64(48)] = True
@@ -73,11 +76,11 @@ def _blocks(words: Words, data: np.ndarray, length: int) -> np.ndarray:
 def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.ndarray, threshold: float) -> list[tuple]:
     """(text, label, first word, end, containment) for every block and notice that meet the threshold."""
     at, number = vocabulary.find(words.hash)
-    order = {label: np.sort(rank[np.searchsorted(vocabulary.hashes, s)]) for label, s in vocabulary.sets.items() if len(s)}
-    needed = {label: ceil(threshold * len(s) - 1e-9) for label, s in order.items()}
+    order = {notice: np.sort(rank[np.searchsorted(vocabulary.hashes, s)]) for notice, s in vocabulary.sets.items() if len(s)}
+    needed = {notice: ceil(threshold * len(s) - 1e-9) for notice, s in order.items()}
     rare = np.zeros(len(rank), bool)
-    for label, ranks in order.items():
-        rare[ranks[: len(ranks) - needed[label] + 1]] = True
+    for notice, ranks in order.items():
+        rare[ranks[: len(ranks) - needed[notice] + 1]] = True
     length = 2 * max(map(len, order.values()), default=1)
     begins = _blocks(words, data, length)
     lines = np.searchsorted(words.start, np.flatnonzero(data == 10))
@@ -92,15 +95,16 @@ def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.n
         line = np.searchsorted(lines, begin, "right")
         end = min(begin + 2 * length, words.first[text + 1], lines[line] if line < len(lines) else len(words.start))
         held = np.unique(rank[number[np.searchsorted(at, begin) : np.searchsorted(at, end)]])
-        for label, ranks in order.items():
-            if len(held) < needed[label]:
+        for notice, ranks in order.items():
+            if len(held) < needed[notice]:
                 continue
-            common = np.intersect1d(ranks[: len(ranks) - needed[label] + 1], held, assume_unique=True)
-            if not len(common) or len(held) - np.searchsorted(held, common[0]) < needed[label]:
+            common = np.intersect1d(ranks[: len(ranks) - needed[notice] + 1], held, assume_unique=True)
+            if not len(common) or len(held) - np.searchsorted(held, common[0]) < needed[notice]:
                 continue
             shared = len(np.intersect1d(ranks, held, assume_unique=True))
-            if shared >= needed[label]:
-                found.append((text, label, int(begin - words.first[text]), int(end - words.first[text]), shared / len(ranks)))
+            if shared >= needed[notice]:
+                place = int(begin - words.first[text]), int(end - words.first[text])
+                found.append((text, vocabulary.labels[notice], *place, shared / len(ranks)))
     return found
 
 
