@@ -47,3 +47,21 @@ def test_short_mit_notices_are_found(spark):
     df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     got = {r.doc_id: {(n.label, n.containment) for n in r.notices} for r in licence_notices(df).collect()}
     assert got == {0: {("mit", 1.0)}, 1: {("mit", 1.0)}, 2: set()}
+
+
+def test_wrapped_notices_are_found_whole(spark):
+    texts, labels = [], []
+    for notice, label in NOTICES.items():
+        parts = notice.split(" ")
+        middle = len(parts) // 2
+        texts.append(f"{prose(1, 90)}\n# {' '.join(parts[:middle])}\n# {' '.join(parts[middle:])}\n{prose(2, 90)}")
+        texts.append("Copyright\n" + "\r\n * ".join(parts))
+        labels += [label, label]
+    texts += ["All of them came.\n" + prose(3, 40) + "\nTheir rights were\nreserved.", "Released under the\nMIT"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.notices for r in licence_notices(df).collect()}
+    for i, label in enumerate(labels):
+        assert [(n.label, n.containment) for n in got[i]].count((label, 1.0)) == 1, texts[i]
+        whole = next(n for n in got[i] if n.label == label)
+        assert set(words(texts[i])[whole.start : whole.end]) == set(words(list(NOTICES)[i // 2]))
+    assert got[len(labels)] == got[len(labels) + 1] == []

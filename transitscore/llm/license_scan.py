@@ -3,12 +3,14 @@
 This is a set-similarity join of text blocks with notices by containment. All words of notices are
 counted over the corpus and ranked from rare to frequent. If a block holds at least t of a notice's n
 words, it holds one of the n - t + 1 rarest, so only blocks with such a word are looked at. Blocks with
-too few words, or with too few after the first common one, drop out; the rest are verified.
+too few words, or with too few after the first common one, drop out; the rest are verified. Notices that
+are wrapped over lines are looked for around the same rare words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -108,6 +110,39 @@ def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.n
     return found
 
 
+def _wrapped(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.ndarray, threshold: float) -> list[tuple]:
+    """Like :func:`_notices`, for notices whose words go on over line ends."""
+    at, number = vocabulary.find(words.hash)
+    ranks = rank[number]
+    line = np.searchsorted(np.flatnonzero(data == 10), words.start)
+    found = set()
+    for notice, own in vocabulary.sets.items():
+        if not len(own):
+            continue
+        order = np.sort(rank[np.searchsorted(vocabulary.hashes, own)])
+        needed = ceil(threshold * len(own) - 1e-9)
+        places = np.flatnonzero(np.isin(ranks, order))
+        where, which, reach = at[places], ranks[places], 2 * len(own)
+        for hit in where[np.isin(which, order[: len(own) - needed + 1])]:
+            text = int(np.searchsorted(words.first, hit, "right")) - 1
+            low = np.searchsorted(where, max(hit - reach + 1, words.first[text]))
+            high = np.searchsorted(where, min(hit + reach, words.first[text + 1]))
+            if high - low < needed or line[where[low]] == line[where[high - 1]]:
+                continue
+            # The most words that one span around the rare word holds, in the shortest such span.
+            best = (0, 0, 0, 0)
+            for i in range(low, np.searchsorted(where, hit, "right")):
+                stop = min(high, np.searchsorted(where, where[i] + reach))
+                new = np.unique(which[i:stop], return_index=True)[1]
+                end = where[i + new.max()] + 1
+                best = max(best, (len(new), int(where[i] - end), int(where[i]), int(end)))
+            shared, _, begin, end = best
+            if shared >= needed and line[begin] != line[end - 1]:
+                first = int(words.first[text])
+                found.add((text, vocabulary.labels[notice], begin - first, end - first, shared / len(own)))
+    return sorted(found)
+
+
 def _phrases(words: Words, phrases: Mapping[str, str]) -> list[tuple]:
     """(text, label, first word) for every place of a phrase."""
     found, text = [], owners(words.first)
@@ -127,8 +162,9 @@ def licence_notices(
 ) -> DataFrame:
     """All licence notices and phrases of every document.
 
-    A block is a line; lines over twice the longest notice are cut into overlapping blocks. Words are
-    runs of letters, digits and anything outside ASCII, with A-Z in lower case.
+    A block is a line; lines over twice the longest notice are cut into overlapping blocks. A notice that is
+    wrapped over lines is a block of its own, of at most twice the notice's words. Words are runs of letters,
+    digits and anything outside ASCII, with A-Z in lower case.
 
     Returns a row for each input row: the id, ``n_words``, ``phrases`` (``label`` and ``start``, the
     first word's number) and ``notices`` (``label``, the block's ``start`` and ``end``, and the share of
@@ -150,7 +186,8 @@ def licence_notices(
             lists: tuple[list, list] = [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
             for text, label, start in _phrases(words, phrases):
                 lists[0][text].append({"label": label, "start": start})
-            for text, label, start, end, share in _notices(words, data, vocabulary, rank, threshold):
+            noticed = (find(words, data, vocabulary, rank, threshold) for find in (_notices, _wrapped))
+            for text, label, start, end, share in chain(*noticed):
                 lists[1][text].append({"label": label, "start": start, "end": end, "containment": share})
             kinds = (
                 [("label", pa.string()), ("start", pa.int64())],
