@@ -32,3 +32,27 @@ def test_long_conversations_come_in_parts_without_loss(spark, monkeypatch):
     said = ["".join(r.text[s.start : s.end - 10] for s in r.learned) for r in got]
     assert "".join(said) == "".join(f"t{i}." for i in range(0, 95, 2)) + "".join(sorted(f"s{i}." for i in range(33)))
     assert all(r.text.count("<|im_start|>") <= 10 for r in got)
+
+
+def test_every_part_has_all_participants_and_what_came_before(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "PART_TURNS", 12)
+    # Invented turns; Cy speaks only once, and numbers are missing from 20 to 79.
+    rows = [(None, 0, "system", "Be kind."), (None, 1, "Cy", "t1")]
+    rows += [(None, i, ["Ann", "Bob"][i % 2], f"t{i}") for i in [*range(2, 20), *range(80, 90)]]
+    df = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    got = perspectives(df).orderBy("first_turn", "part").collect()
+    views = {s: [r for r in got if r.speaker == s] for s in ("Ann", "Bob", "Cy")}
+    assert len({len(v) for v in views.values()}) == 1 and sum(map(len, views.values())) == len(got)
+    said = [t for _, _, _, t in rows]
+    for speaker, parts in views.items():
+        learned, done = [], 0
+        for r in parts:
+            texts = [turn.split("\n")[1] for turn in r.text.split("<|im_end|>\n")[:-1]]
+            new = [t for t in texts if t not in said[:done]]
+            before = said[:done][-4:]
+            assert texts == ([] if not done or "Be kind." in before else ["Be kind."]) + before + new
+            assert r.text.startswith("<|im_start|>system\nBe kind.<|im_end|>")
+            done += len(new)
+            learned += [r.text[s.start : s.end - 10] for s in r.learned]
+        assert done == len(said)
+        assert learned == [t for _, _, s, t in rows if s == speaker]

@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from transitscore.llm.expressions import let, totals_before
 
+#: Turns in a part of a long conversation, with those that it repeats from before.
 PART_TURNS = 512
+#: Turns just before a part that it repeats.
+CONTEXT_TURNS = 4
 SYSTEM = "system"
 
 
 def _rendered(turns: Column, speaker: Column) -> Column:
-    """The dialogue's text, and where ``speaker`` talks in it."""
+    """The dialogue's text, and where ``speaker`` talks in it, other than in repeated turns."""
 
     def head(turn: Column) -> Column:
         role = F.when(turn["speaker"] == speaker, "assistant").when(turn["speaker"] == SYSTEM, SYSTEM)
         return F.concat(F.lit("<|im_start|>"), F.coalesce(role, F.concat(F.lit("user name="), turn["speaker"])), F.lit("\n"))
 
     pieces = F.transform(turns, lambda t: F.struct(
-        head(t).alias("head"), F.concat(t["text"], F.lit("<|im_end|>")).alias("body"), (t["speaker"] == speaker).alias("own")
+        head(t).alias("head"), F.concat(t["text"], F.lit("<|im_end|>")).alias("body"), ((t["speaker"] == speaker) & ~t["repeated"]).alias("own")
     ))
 
     def joined(own: Column) -> Column:
@@ -36,15 +39,37 @@ def _rendered(turns: Column, speaker: Column) -> Column:
     return let(pieces, joined)
 
 
+def _with_context(parts: DataFrame) -> DataFrame:
+    """For each part the turns to repeat from earlier ones: the last few, and the first and last system turn."""
+    turns = F.transform("turns", lambda t: F.struct(F.col("first_turn").alias("first_turn"), t["place"], t["speaker"], t["text"]))
+    ends = parts.select("id", "first_turn", "part", turns.alias("turns")).select(
+        "id", "first_turn", "part", F.filter("turns", lambda t: t["speaker"] == SYSTEM).alias("system"),
+        F.slice("turns", F.greatest(F.size("turns") - CONTEXT_TURNS + 1, F.lit(1)), CONTEXT_TURNS).alias("last"),
+    )
+    order = Window.partitionBy("id").orderBy("first_turn", "part")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Every part has a turn at least, so this many parts have enough.
+    recent = F.flatten(F.collect_list("last").over(order.rowsBetween(-CONTEXT_TURNS, -1)))
+    found = ends.select(
+        "id", "first_turn", "part", recent.alias("recent"),
+        F.first(F.get("system", F.lit(0)), ignorenulls=True).over(before).alias("opening"),
+        F.last(F.get("system", F.size("system") - 1), ignorenulls=True).over(before).alias("latest"),
+    )
+    recent = F.slice("recent", F.greatest(F.size("recent") - CONTEXT_TURNS + 1, F.lit(1)), CONTEXT_TURNS)
+    context = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array("opening", "latest")), recent)))
+    return found.select("id", "first_turn", "part", context.alias("context"))
+
+
 def perspectives(
     conversations: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
     """Every conversation once for each participant, who speaks as the assistant in it.
 
     The others are users with their names, and ``system`` stays what it is and has no view of its own.
-    Long conversations come in parts of ``PART_TURNS`` turn numbers, and a part of no more turns than
-    that, so that one of any length is spread over tasks; a participant has the parts in which they
-    speak.
+    Long conversations come in parts of at most ``PART_TURNS`` turns, cut by turn number, so that one of any
+    length is spread over tasks. Every participant has all parts, also those in which they are silent. A
+    part begins with the ``CONTEXT_TURNS`` turns before it and the first and the last system turn so far;
+    these are masked, as they are learned where they stand.
 
     Returns the id, ``first_turn`` (the part's turn number divided by its length), ``part`` (from 0, for
     more turns with such numbers), ``speaker``, ``text`` and ``learned``: the ``start`` and ``end``
@@ -57,17 +82,32 @@ def perspectives(
     def plain(column: str, null: str) -> Column:
         return F.replace(F.coalesce(F.col(column).cast("string"), F.lit(null)), F.lit("<|"), F.lit("< |"))
 
+    length = PART_TURNS - CONTEXT_TURNS - 2
     turn = F.coalesce(F.col(turn_col), F.lit(0)).cast("long")
     turns = conversations.select(
-        F.col(id_col).alias("id"), F.floor(turn / PART_TURNS).alias("first_turn"), turn.alias("turn"),
+        F.col(id_col).alias("id"), F.floor(turn / length).alias("first_turn"), turn.alias("turn"),
         F.regexp_replace(plain(speaker_col, "unknown"), "\\s+", " ").alias("speaker"), plain(text_col, "").alias("text"),
     )
     place = F.row_number().over(Window.partitionBy("id", "first_turn").orderBy("turn", "speaker", "text"))
-    parts = turns.withColumn("place", place).groupBy("id", "first_turn", F.floor((F.col("place") - 1) / PART_TURNS).alias("part")).agg(
+    parts = turns.withColumn("place", place).groupBy("id", "first_turn", F.floor((F.col("place") - 1) / length).alias("part")).agg(
         F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
     )
-    speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
-    views = parts.withColumn("speaker", F.explode(F.array_remove(speakers, SYSTEM)))
+    speakers = turns.filter(F.col("speaker") != SYSTEM).groupBy("id").agg(F.collect_set("speaker").alias("speakers"))
+
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        right = right.withColumnsRenamed({k: f"own_{k}" for k in keys})
+        same = [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys]
+        return left.join(right, same).drop(*(f"own_{k}" for k in keys))
+
+    def marked(turns: str, repeated: bool) -> Column:
+        return F.transform(turns, lambda t: F.named_struct(
+            F.lit("speaker"), t["speaker"], F.lit("text"), t["text"], F.lit("repeated"), F.lit(repeated)
+        ))
+
+    # Whole parts are joined by part, so that a very long conversation does not meet in one task.
+    views = joined(parts, joined(_with_context(parts), speakers, "id"), "id", "first_turn", "part").select(
+        "id", "first_turn", "part", F.concat(marked("context", True), marked("turns", False)).alias("turns"), F.explode("speakers").alias("speaker")
+    )
     return views.withColumn("view", _rendered(F.col("turns"), F.col("speaker"))).select(
         F.col("id").alias(id_col), "first_turn", "part", "speaker", "view.text", "view.learned"
     )
