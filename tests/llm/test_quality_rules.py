@@ -46,3 +46,12 @@ def test_good_documents_are_kept_and_bad_ones_are_not(spark):
     assert not any(10_000 <= i < 11_000 for i in kept) and 11_000 in kept
     assert judged_quality(df, labels.limit(0)).filter("passes").count() == df.count()
     assert judged_quality(df.limit(0), labels).collect() == []
+
+
+def test_few_labels_and_an_unfit_rule_still_give_cutoffs(spark):
+    good = [(i, prose(i, 60), "de") for i in range(300)] + [(1000 + i, f"{i} " + "x" * 80, "zh") for i in range(600)]
+    bad = [(5000 + i, "### | buy *** " * 30, lang) for i, lang in enumerate(["de", "zh", "few"])]
+    few = [(6000 + i, prose(i, 60), "few") for i in range(100)]
+    df = spark.createDataFrame(good + bad + few, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in good + few], "doc_id long, quality int")
+    assert {r.doc_id for r in judged_quality(df, labels).filter("not passes").collect()} == {5000, 5001}

@@ -1,27 +1,33 @@
 """Quality rules whose cutoffs keep a promise: hardly any good document is rejected.
 
-Labelled documents test every cutoff of every rule. For each stratum the strictest cutoff is taken whose
-share of rejected good documents is below a limit with high confidence, by the exact binomial tail. As
-many cutoffs are tested at once, each test gets an equal part of the allowed error (Bonferroni), and each
-rule an equal part of the allowed rejections. Everything is built from column expressions.
+Labelled documents test all rules together, in a fixed order from the loosest cutoffs to the strictest. For
+each stratum the last ones are taken up to which the share of rejected good documents is below a limit with
+high confidence, by the exact binomial tail. Tests in a fixed order that end at the first failure need no
+correction for their number, only for that of strata. A rule can be unfit for a stratum, as that of long
+words is where no spaces stand between words, so a small part of the allowed error goes to tests without
+some of the rules. Everything is built from column expressions.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitscore.llm.expressions import SPACE, let, split_words
 from transitscore.sources.tables import stored
 
-#: What each rule limits, for a document's counts.
+#: What each rule limits, for a document's counts, scaled so that equal cutoffs are about equally strict.
 RULES = {
-    "symbols": "n_symbols / greatest(n_words, 1)",
+    "symbols": "10 * n_symbols / greatest(n_words, 1)",
     "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_words": "n_repeat_words / greatest(n_words, 1)",
     "long_words": "word_chars / greatest(n_words, 1) / 40",
 }
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.35, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+#: The part of the allowed error for tests of all rules together; the rest is for those of fewer rules.
+ALL_RULES = 0.8
 
 
 def _repeated_words(words: Column) -> Column:
@@ -96,14 +102,33 @@ def safe_cutoffs(
     stratum's good documents.
     """
     good = counts.join(labels.filter(F.col(label_col) == 1).select(id_col), id_col)
-    over = {(r, k): F.count_if(F.expr(rule) > c) for r, rule in RULES.items() for k, c in enumerate(CUTOFFS)}
-    tested = good.groupBy(stratum).agg(F.count("*").alias("n"), *(c.alias(f"{r}_{k}") for (r, k), c in over.items()))
-    limit = rejected / len(RULES)
-    allowed = error / (len(over) * max(counts.select(stratum).distinct().count(), 1))
-    safe = lambda r, k: F.when(F.col(f"{r}_{k}") < limit * F.col("n"), binomial_tail(F.col(f"{r}_{k}"), F.col("n"), limit) <= allowed)
-    return tested.select(
-        stratum, *(F.coalesce(*(F.when(safe(r, k), c) for k, c in enumerate(CUTOFFS))).alias(f"most_{r}") for r in RULES)
+    steps = F.array(*map(F.lit, reversed(CUTOFFS)))
+
+    def passed(rule: str) -> Column:
+        """How many steps a document passes before the rule rejects it."""
+        return F.size(F.filter(steps, lambda cutoff: F.expr(rule) <= cutoff))
+
+    cells = good.select(stratum, *(passed(rule).alias(r) for r, rule in RULES.items())).groupBy(stratum, *RULES).agg(F.count("*").alias("docs"))
+    groups = [group for size in range(1, len(RULES) + 1) for group in combinations(RULES, size)]
+    least = F.array(*(F.array_min(F.array(*group)) for group in groups))
+    over = [F.sum(F.when(F.col("least") <= k, F.col("docs")).otherwise(0)).alias(f"over_{k}") for k in range(len(CUTOFFS))]
+    tested = cells.select(stratum, "docs", F.posexplode(least).alias("group", "least")).groupBy(stratum, "group").agg(F.sum("docs").alias("n"), *over)
+    parts = F.when(F.col("group") == len(groups) - 1, ALL_RULES).otherwise((1 - ALL_RULES) / (len(groups) - 1))
+    allowed = parts * (error / max(counts.select(stratum).distinct().count(), 1))
+
+    def safe(k: int) -> Column:
+        hits = F.col(f"over_{k}")
+        return F.when(hits < rejected * F.col("n"), binomial_tail(hits, F.col("n"), rejected) <= allowed).otherwise(False)
+
+    safe_steps = F.coalesce(*(F.when(~safe(k), k) for k in range(len(CUTOFFS))), F.lit(len(CUTOFFS)))
+    size = F.get(F.array(*(F.lit(len(group)) for group in groups)), F.col("group"))
+    best = tested.select(stratum, "group", safe_steps.alias("steps"), size.alias("size")).groupBy(stratum).agg(
+        F.max(F.struct((F.col("steps") * F.col("size")).alias("total"), "size", "steps", "group")).alias("best")
     )
+    return best.select(stratum, *(
+        F.when(F.col("best.group").isin([i for i, group in enumerate(groups) if r in group]), F.get(steps, F.col("best.steps") - 1)).alias(f"most_{r}")
+        for r in RULES
+    ))
 
 
 def judged_quality(
