@@ -44,3 +44,17 @@ def test_nothing_labelled_and_no_rows(spark):
     assert mixed_to_targets(docs.limit(0), labelled, {"law": 1}).collect() == []
     only = mixed_to_targets(docs, labelled, {"law": 1, "sport": 0, "food": 0})
     assert only.agg(F.min("rate")).first()[0] >= 0
+
+
+def test_a_domain_with_few_labels_keeps_its_share(spark, caplog):
+    docs, labelled, truth = tables(spark)
+    food = [i for i, domain in truth.items() if domain == "food"][:5]
+    few = labelled.filter(F.col("doc_id").isin(food) | (F.col("domain") != "food")).union(
+        spark.createDataFrame([(i, "food") for i in food], labelled.schema)
+    ).distinct()
+    weights = {"sport": 0.5, "law": 0.4, "food": 0.1, "absent": 0.4}
+    rows = mixed_to_targets(docs, few, weights).collect()
+    words = sum(r.n_words for r in rows)
+    for domain in TELLING:
+        assert abs(sum(r.rate * r.n_words * r.domains[domain] for r in rows) / words - weights[domain]) < 0.002
+    assert [r.getMessage().split(": ")[1] for r in caplog.records if r.name.endswith("mixing")] == ["absent"]

@@ -8,6 +8,7 @@ step is one sum over all documents. Everything is built from column expressions.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from math import log
 
@@ -20,8 +21,6 @@ from transitscore.sources.tables import stored
 
 #: Labelled documents of each domain that the classifier learns from, at most (on average).
 SAMPLE = 3000
-#: Labelled documents that a domain needs to be told from the others.
-FEWEST = 20
 #: Telling words that each domain adds to the classifier.
 TELLING = 60
 
@@ -49,11 +48,11 @@ def domain_chances(documents: DataFrame, labelled: DataFrame, id_col: str = "doc
 
     A naive Bayes classifier over the presence of telling words, fitted to a sample of labelled
     documents. Returns the documents' ids, ``n_words`` and ``chances``, and the order of domains in the
-    latter. Null texts have no words. Domains with fewer than ``FEWEST`` labelled documents are left out.
+    latter. Null texts have no words. Every domain with a labelled document counts.
     """
     docs = documents.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     known = docs.select(id_col).join(labelled.select(id_col, "domain").filter("domain is not null"), id_col)
-    size = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect() if r.n >= FEWEST}
+    size = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(size)
     place = F.pmod(F.xxhash64(id_col), F.lit(1_000_000))
     chosen = F.lit(False)
@@ -116,12 +115,16 @@ def mixed_to_targets(
     """How often each document should be read for its domains to have the given shares of all words.
 
     ``labelled`` has the ``domain`` of some ids, ``weights`` the wanted share of each domain; shares of
-    domains without enough labelled documents go to the others in proportion. The number of words read stays
+    domains without any labelled document can't be reached: a warning names them, and their shares go to the
+    others in proportion. The number of words read stays
     that of the corpus. Returns a row for each input row: the id, ``n_words``, ``domains`` (the chance of
     each, by name) and ``rate`` (0 or more). Documents without words, and all documents where nothing is
     labelled, keep what the fit gives them, at least 0. Repeated rows get equal rates; null ids get one too.
     """
     members, domains = domain_chances(documents, labelled, id_col, text_col)
+    unreachable = sorted(d for d, weight in weights.items() if weight > 0 and d not in domains)
+    if unreachable:
+        logging.getLogger(__name__).warning("No labelled documents, so shares can't be reached: %s", ", ".join(unreachable))
     wanted = [max(weights.get(d, 0.0), 0.0) for d in domains]
     total = members.agg(F.sum("n_words")).first()[0] or 0
     rate = fitted_rates(members, [total * w / sum(wanted) for w in wanted]) if sum(wanted) else F.lit(1.0)
