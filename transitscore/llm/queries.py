@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from transitscore.llm.chat_format import perspectives
 from transitscore.llm.decontamination import benchmark_passages
+from transitscore.llm.exact_dedup import equal_texts
 from transitscore.llm.jaccard_join import near_duplicates
 from transitscore.llm.license_scan import licence_notices
 from transitscore.llm.mixing import mixed_to_targets
@@ -123,3 +124,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have equal texts but for the case of A-Z, and which of them stays."""
+    return equal_texts(read_table(spark, data_dir, "documents"))
