@@ -96,6 +96,26 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
     return mixed((total[end] - total[start]) * inverse[start])
 
 
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The hash of each word, a megabyte of text at a time: the arrays made take many times as much."""
+    out = np.empty(len(start), np.uint64)
+    at = 0
+    while at < len(start):
+        stop = max(int(np.searchsorted(end, start[at] + PIECE_BYTES, "right")), at + 1)
+        low, high = int(start[at]), int(end[stop - 1])
+        if high - low <= PIECE_BYTES:
+            values = data[low:high].astype(np.uint64) + np.uint64(1)
+            out[at:stop] = range_hashes(values, start[at:stop] - low, end[at:stop] - low, BYTE_BASE)
+        else:  # one word that is longer: its hash is the sum of its parts, each moved to its place
+            total = 0
+            for part in range(low, high, PIECE_BYTES):
+                values = data[part : min(part + PIECE_BYTES, high)].astype(np.uint64) + np.uint64(1)
+                total += int((values * powers(BYTE_BASE, len(values))).sum()) * pow(BYTE_BASE, part - low, 2**64)
+            out[at] = mixed(np.array([total % 2**64], np.uint64))[0]
+        at = stop
+    return out
+
+
 def words_of(column: pa.Array, letters: np.ndarray, fold: bool = False) -> tuple[Words, np.ndarray]:
     """The words of each text and the texts' bytes; ``fold`` lower-cases A-Z first."""
     data, offsets = flat_bytes(column)
@@ -113,8 +133,7 @@ def words_of(column: pa.Array, letters: np.ndarray, fold: bool = False) -> tuple
     last = offsets[1:][offsets[1:] > 0] - 1
     ends[last] = inside[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = range_hashes(data.astype(np.uint64) + np.uint64(1), start, end, BYTE_BASE)
-    return Words(start, end, np.searchsorted(start, offsets), hashes), data
+    return Words(start, end, np.searchsorted(start, offsets), _word_hashes(data, start, end)), data
 
 
 def owners(first: np.ndarray) -> np.ndarray:
