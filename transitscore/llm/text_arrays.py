@@ -17,6 +17,8 @@ import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
 PIECE_ROWS = (1 << 16) - 1
+#: Bytes whose words are hashed at once; the arrays made take some forty times as much.
+HASHED_BYTES = 1 << 18
 
 BYTES = np.arange(256)
 #: All but space and the control characters from tab to carriage return.
@@ -97,19 +99,19 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
 
 
 def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The hash of each word, a megabyte of text at a time: the arrays made take many times as much."""
+    """The hash of each word, some text at a time, so that a long one takes little memory."""
     out = np.empty(len(start), np.uint64)
     at = 0
     while at < len(start):
-        stop = max(int(np.searchsorted(end, start[at] + PIECE_BYTES, "right")), at + 1)
+        stop = max(int(np.searchsorted(end, start[at] + HASHED_BYTES, "right")), at + 1)
         low, high = int(start[at]), int(end[stop - 1])
-        if high - low <= PIECE_BYTES:
+        if high - low <= HASHED_BYTES:
             values = data[low:high].astype(np.uint64) + np.uint64(1)
             out[at:stop] = range_hashes(values, start[at:stop] - low, end[at:stop] - low, BYTE_BASE)
         else:  # one word that is longer: its hash is the sum of its parts, each moved to its place
             total = 0
-            for part in range(low, high, PIECE_BYTES):
-                values = data[part : min(part + PIECE_BYTES, high)].astype(np.uint64) + np.uint64(1)
+            for part in range(low, high, HASHED_BYTES):
+                values = data[part : min(part + HASHED_BYTES, high)].astype(np.uint64) + np.uint64(1)
                 total += int((values * powers(BYTE_BASE, len(values))).sum()) * pow(BYTE_BASE, part - low, 2**64)
             out[at] = mixed(np.array([total % 2**64], np.uint64))[0]
         at = stop
