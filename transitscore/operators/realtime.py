@@ -153,6 +153,32 @@ def realtime_route_risk(windows: DataFrame, config: ScoringConfig = DEFAULT, *ke
     )
 
 
+def window_stability(route_windows: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
+    """Each route window with its risk, and whether that earns the instability label."""
+    risk = realtime_route_risk(route_windows, config, "window_start", "window_end")
+    return risk.select(
+        "route_id", "window_start", "window_end", F.col("realtime_explanation").isNotNull().alias("unstable"), "realtime_risk"
+    )
+
+
+def stability_changes(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """The windows at which a route turns unstable or settles again.
+
+    ``windows`` are those of :func:`window_stability`; ``known`` has ``unstable`` for routes with earlier
+    windows. A route without any counts as stable before its first window.
+    """
+    before = F.lag("unstable").over(Window.partitionBy("route_id").orderBy("window_start"))
+    joined = windows.join(known.select("route_id", F.col("unstable").alias("_known")), "route_id", "left")
+    changed = joined.withColumn("_before", F.coalesce(before, "_known", F.lit(False)))
+    return changed.filter(F.col("unstable") != F.col("_before")).select(*windows.columns)
+
+
+def latest_stability(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """``known`` brought up to date: whether each route's last window was unstable."""
+    last = windows.groupBy("route_id").agg(F.max_by("unstable", "window_start").alias("_last"))
+    return known.join(last, "route_id", "full").select("route_id", F.coalesce("_last", "unstable").alias("unstable"))
+
+
 def drift_timeline(stop_windows: DataFrame, config: ScoringConfig = DEFAULT) -> DataFrame:
     """Dashboard tile: unweighted mean of stop-level window means per window end, for the
     oldest window ends (the limit is the tile's size)."""
