@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
 import os
+import random
 import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitscore.plans import archives as ap
 from transitscore.sources import archives as az
@@ -57,17 +60,16 @@ def test_scan_lists_text_members(archives):
 
 
 def test_cells_and_union(archives):
-    members = az.archive_members(archives)
     cells = {(r.path, r.member, r.row_idx, r.column): r.value
-             for r in az.csv_cells(az.csv_records(archives), members).collect()}
+             for r in az.csv_cells(az.csv_records(archives)).collect()}
     assert cells[("/in/a_feed.zip", "trips.txt", 1, "trip_id")] == 'T,"x"'
     assert cells[("/in/a_feed.zip", "trips.txt", 1, "service_id")] is None
     assert cells[("/in/a_feed.zip", "trips.txt", 0, "trip_id")] == "007"
     assert cells[("/in/a_feed.zip", "stops.txt", 1, "stop_name")] is None
     assert ("/in/a_feed.zip", "stops.txt", 2, "stop_id") not in cells
-    columns = az.union_columns(members, "trips")
-    assert columns == ["route_id", "service_id", "trip_id", "wheelchair_accessible"]
-    union = sorted(map(tuple, az.feed_union(az.csv_records(archives), members, "trips", columns).collect()),
+    layouts = az.table_layouts(az.archive_members(archives))
+    assert layouts["trips"] == ["route_id", "service_id", "trip_id", "wheelchair_accessible"]
+    union = sorted(map(tuple, az.feed_union(az.csv_records(archives, layouts), "trips", layouts["trips"]).collect()),
                    key=repr)
     assert union == sorted([("R1", "WK", "007", None), ("R2", None, 'T,"x"', None), ("R1", None, "007", "1")],
                            key=repr)
@@ -162,3 +164,23 @@ def test_refresh_without_stop_times_keeps_the_published_version(spark):
     with pytest.raises(Exception):
         ap.refresh_static(spark, _one_archive(spark, members), warehouse, "second")
     assert ap.current_version(spark, warehouse) == "first"
+
+
+def test_one_member_is_parsed_by_many_tasks(spark):
+    """Quoted line breaks, doubled quotes, stray quotes and blank lines at every place of a block."""
+    rng = random.Random(1)
+    cells = ["x", "", "two\nlines", "\r\n\n", 'a "quoted" word', ",", "é" * 40, '"', "NA"]
+    rows = [[str(i), *rng.choices(cells, k=2)] for i in range(6000)]
+    out = io.StringIO(newline="")
+    writer = csv.writer(out, lineterminator="\r\n")
+    writer.writerow(["ID", "first", "second"])
+    for row in rows:
+        writer.writerow(row)
+        out.write(rng.choice(["", "", "", "\n", "\r\n", 'stray,5" pipe,6" pipe\n']))
+    text = out.getvalue()
+    want = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
+    records = az.csv_records(_one_archive(spark, {"parts.txt": text}), block_chars=700)
+    got = records.withColumn("task", F.spark_partition_id()).orderBy("row_idx").collect()
+    assert [r.row_idx for r in got] == list(range(len(want)))
+    assert [[v or "" for v in r.cells] for r in got] == [[("" if v == "NA" else v) for v in r] for r in want]
+    assert len({r.task for r in got}) > 8

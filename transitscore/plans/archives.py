@@ -44,15 +44,13 @@ def gtfs_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gtfs_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    archives = _archives(spark, data_dir)
-    return az.csv_cells(az.csv_records(archives), az.archive_members(archives))
+    return az.csv_cells(az.csv_records(_archives(spark, data_dir)))
 
 
 def feed_union(spark: SparkSession, data_dir: str, table_name: str = "trips") -> DataFrame:
     archives = _archives(spark, data_dir)
-    members = az.archive_members(archives)
-    columns = az.union_columns(members, table_name)
-    return az.feed_union(az.csv_records(archives), members, table_name, columns)
+    layouts = az.table_layouts(az.archive_members(archives))
+    return az.feed_union(az.csv_records(archives, layouts), table_name, layouts[table_name])
 
 
 def load_raw_tables(spark: SparkSession, archives: DataFrame, raw_root: str) -> DataFrame:
@@ -64,21 +62,18 @@ def load_raw_tables(spark: SparkSession, archives: DataFrame, raw_root: str) ->
     column_count`` of the written tables.
     """
     az.require_archives(archives)
-    members = az.archive_members(archives).cache()
+    layouts = az.table_layouts(az.archive_members(archives))
     staging = f"{raw_root}/_records"
-    az.csv_records(archives).write.mode("overwrite").partitionBy("table_name").parquet(staging)
-    records = spark.read.parquet(staging)
-    tables = sorted({r["table_name"] for r in members.select("table_name").distinct().collect()})
+    az.csv_records(archives, layouts).write.mode("overwrite").partitionBy("table_name").parquet(staging)
+    records = spark.read.schema(az.RECORD_SCHEMA).parquet(staging)
     report = []
     existing = set(list_children(spark, raw_root))
-    for table in tables:
-        columns = az.union_columns(members, table)
+    for table, columns in sorted(layouts.items()):
         if not columns:
             # Members without even a header line: no columns to store, no records.
             report.append((table, 0, 0))
             continue
-        wide = az.feed_union(records, members, table, columns)
-        wide.write.mode("overwrite").parquet(f"{raw_root}/{table}")
+        az.feed_union(records, table, columns).write.mode("overwrite").parquet(f"{raw_root}/{table}")
         count = spark.read.parquet(f"{raw_root}/{table}").count()
         report.append((table, count, len(columns)))
     loaded = {t for t, _, n in report if n}
@@ -87,7 +82,6 @@ def load_raw_tables(spark: SparkSession, archives: DataFrame, raw_root: str) ->
             continue
         old = spark.read.parquet(f"{raw_root}/{stale}")
         spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(f"{raw_root}/{stale}")
-    members.unpersist()
     return spark.createDataFrame(report, "table_name string, row_count bigint, column_count int")
 
 
@@ -251,7 +245,7 @@ def static_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the latest refresh changed: each route's score and explanation in the last two runs whose
-    archives were kept."""
+    archives were kept. The first run counts as all new, and without any run there are no rows."""
     snapshots = read_table(spark, data_dir, "archive_snapshots")
     runs = [r.run_id for r in snapshots.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
     root = new_run_folder(spark, "route-score-changes")
@@ -259,4 +253,6 @@ def route_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in runs:
         archives = snapshots.where(F.col("run_id") == run).select(F.col("file_name").alias("path"), "content")
         published.append(stored(archived_models(spark, archives, f"{root}/{run}").published_routes, "published-routes"))
-    return scores.score_changes(published[1] if len(runs) > 1 else published[0].limit(0), published[0])
+    none = spark.createDataFrame([], "route_id string, reliability_score double, explanation string")
+    new, old = [*published, none, none][:2]
+    return scores.score_changes(old, new)

@@ -1,10 +1,10 @@
 """Timetable archives: zip files of CSV members, parsed on the executors.
 
 Archives arrive as rows of ``path, modification_time, length, content`` (the shape of Spark's
-``binaryFile`` source). A zip does not split, so each task unpacks whole archives; members are
-streamed record by record and emitted in bounded Arrow batches, so a member never has to fit
-in memory as one object. Cells are emitted in header order (``cells``) and joined to the small
-per-member header table for naming, so the header is not repeated on every record.
+``binaryFile`` source). A zip does not split, so one task unpacks an archive, but it only cuts each
+member into blocks of whole records. Parsing, the larger part of the work, is dealt out by block, so a
+member of any size keeps many tasks busy. A block knows its header and the number of its first
+record, so records are named and numbered where they are parsed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from transitscore.config import NA_TOKENS
 
 MEMBER_SCHEMA = "path string, member string, table_name string, member_bytes bigint, columns array<string>"
-RECORD_SCHEMA = "path string, member string, table_name string, row_idx bigint, cells array<string>"
+BLOCK_SCHEMA = "path string, member string, table_name string, columns array<string>, first_row bigint, data string"
+RECORD_SCHEMA = "path string, member string, table_name string, row_idx bigint, columns array<string>, cells array<string>"
+#: Characters of a member in a block; a longer record makes a longer block.
+BLOCK_CHARS = 1 << 22
 BATCH_ROWS = 8192
 
 _MEMBER_ARROW = pa.schema(
@@ -33,13 +37,14 @@ _MEMBER_ARROW = pa.schema(
         ("columns", pa.list_(pa.string())),
     ]
 )
-_RECORD_ARROW = pa.schema(
+_BLOCK_ARROW = pa.schema(
     [
         ("path", pa.string()),
         ("member", pa.string()),
         ("table_name", pa.string()),
-        ("row_idx", pa.int64()),
-        ("cells", pa.list_(pa.string())),
+        ("columns", pa.list_(pa.string())),
+        ("first_row", pa.int64()),
+        ("data", pa.string()),
     ]
 )
 
@@ -57,63 +62,107 @@ def _text_members(zf: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [i for i in zf.infolist() if not i.is_dir() and i.filename.endswith(".txt")]
 
 
-def _open_zip(path: str, content: bytes) -> zipfile.ZipFile:
+def _open_zip(path: str, content: pa.Scalar) -> zipfile.ZipFile:
+    """An archive read in place, without a copy of its bytes."""
     try:
-        return zipfile.ZipFile(io.BytesIO(content))
+        return zipfile.ZipFile(pa.BufferReader(content.as_buffer()))
     except zipfile.BadZipFile as exc:
         raise ArchiveError(f"{path} is not a readable zip archive") from exc
 
 
-def _reader(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
-    """CSV records of one member: UTF-8 with an optional byte-order mark, CRLF or LF, RFC
-    4180 quoting, cells of any length. Blank lines are skipped."""
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", newline="")
-    return (rec for rec in csv.reader(text) if rec)
+def _lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
+    """The lines of a member with their ends: UTF-8 with an optional byte-order mark, CRLF or LF."""
+    return iter(io.TextIOWrapper(zf.open(info), encoding="utf-8-sig", newline=""))
 
 
-def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(lines: Iterable[str]) -> Iterator[list[str]]:
+    """CSV records with RFC 4180 quoting and cells of any length. Blank lines are skipped."""
+    csv.field_size_limit(2**31 - 1)
+    return (rec for rec in csv.reader(lines) if rec)
+
+
+def _whole_records(lines: Iterator[str]) -> Iterator[tuple[str, bool]]:
+    """The text of each record, line breaks inside quotes included, and whether it is more than a blank line."""
+    for line in lines:
+        taken = [line]
+        if '"' in line:
+
+            def open_record(line: str = line, taken: list[str] = taken) -> Iterator[str]:
+                yield line
+                for more in lines:
+                    taken.append(more)
+                    yield more
+
+            next(csv.reader(open_record()), None)  # takes as many lines as the record has
+        yield "".join(taken), line.strip("\r\n") != ""
+
+
+def _blocks_of(lines: Iterator[str], size: int) -> Iterator[tuple[int, str]]:
+    """Blocks of whole records of about ``size`` characters, each with the number of its first record."""
+    held: list[str] = []
+    chars = first = count = 0
+    for text, full in _whole_records(lines):
+        held.append(text)
+        chars += len(text)
+        count += full
+        if chars >= size:
+            yield first, "".join(held)
+            held, chars, first = [], 0, count
+    if held:
+        yield first, "".join(held)
+
+
+def _archives_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, zipfile.ZipFile, zipfile.ZipInfo]]:
+    """Every text member, one archive at a time."""
     for batch in batches:
-        rows = {name: [] for name in _MEMBER_ARROW.names}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             with _open_zip(path, content) as zf:
                 for info in _text_members(zf):
-                    header = next(_reader(zf, info), [])
-                    rows["path"].append(path)
-                    rows["member"].append(info.filename)
-                    rows["table_name"].append(table_name_of(info.filename))
-                    rows["member_bytes"].append(info.file_size)
-                    rows["columns"].append([h.lower() for h in header])
-        yield pa.RecordBatch.from_pydict(rows, schema=_MEMBER_ARROW)
+                    yield path, zf, info
 
 
-def _parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    missing = frozenset(NA_TOKENS)
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, zf, info in _archives_of(batches):
+        header = [h.lower() for h in next(_records(_lines(zf, info)), [])]
+        row = (path, info.filename, table_name_of(info.filename), info.file_size, header)
+        yield pa.RecordBatch.from_pylist([dict(zip(_MEMBER_ARROW.names, row))], _MEMBER_ARROW)
 
-    def flush(rows):
-        return pa.RecordBatch.from_pydict(rows, schema=_RECORD_ARROW)
 
-    for batch in batches:
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with _open_zip(path, content) as zf:
-                for info in _text_members(zf):
-                    records = _reader(zf, info)
-                    header = next(records, None)
-                    if header is None:
-                        continue
-                    table = table_name_of(info.filename)
-                    rows = {name: [] for name in _RECORD_ARROW.names}
-                    for idx, rec in enumerate(records):
-                        rows["path"].append(path)
-                        rows["member"].append(info.filename)
-                        rows["table_name"].append(table)
-                        rows["row_idx"].append(idx)
-                        rows["cells"].append([None if v in missing else v for v in rec])
-                        if len(rows["row_idx"]) >= BATCH_ROWS:
-                            yield flush(rows)
-                            rows = {name: [] for name in _RECORD_ARROW.names}
-                    if rows["row_idx"]:
-                        yield flush(rows)
+def _cut_members(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    for path, zf, info in _archives_of(batches):
+        lines = _lines(zf, info)
+        header = next((text for text, full in _whole_records(lines) if full), None)
+        if header is None:
+            continue
+        columns = [h.lower() for h in next(_records(io.StringIO(header, newline="")))]
+        for first, data in _blocks_of(lines, size):
+            row = (path, info.filename, table_name_of(info.filename), columns, first, data)
+            yield pa.RecordBatch.from_pylist([dict(zip(_BLOCK_ARROW.names, row))], _BLOCK_ARROW)
+
+
+def _parse_blocks(batches: Iterator[pa.RecordBatch], layouts: dict[str, list[str]] | None) -> Iterator[pa.RecordBatch]:
+    missing = frozenset(NA_TOKENS)
+    for block in (b for batch in batches for b in batch.to_pylist()):
+        header = block["columns"]
+        columns = header if layouts is None else layouts[block["table_name"]]
+        places = [header.index(c) if c in header else len(header) for c in columns]
+        straight = places == list(range(len(header)))
+        records = _records(io.StringIO(block["data"], newline=""))
+        at = block["first_row"]
+        while rows := list(islice(records, BATCH_ROWS)):
+            cells = [[None if v in missing else v for v in rec[: len(header)]] for rec in rows]
+            if not straight:
+                cells = [[rec[p] if p < len(rec) else None for p in places] for rec in cells]
+            same = lambda value, kind: pa.array([value], kind).take(pa.array([0] * len(rows)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(same(block[c], pa.string()) for c in ("path", "member", "table_name")), pa.array(range(at, at + len(rows)), pa.int64()),
+                    same(columns, pa.list_(pa.string())), pa.array(cells, pa.list_(pa.string())),
+                ],
+                ["path", "member", "table_name", "row_idx", "columns", "cells"],
+            )
+            at += len(rows)
 
 
 def zip_archives(archives: DataFrame) -> DataFrame:
@@ -152,53 +201,43 @@ def gtfs_archive_scan(archives: DataFrame) -> DataFrame:
     )
 
 
-def csv_records(archives: DataFrame) -> DataFrame:
-    """Every data record of every member, cells in header order; NA tokens are NULL."""
-    return zip_archives(archives).mapInArrow(_parse_records, RECORD_SCHEMA)
-
-
-def csv_cells(records: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per (member, record, column) with the cell text (long form)."""
-    named = records.join(members.select("path", "member", "columns"), ["path", "member"])
-    return named.select(
-        "path", "member", "table_name", "row_idx",
-        F.posexplode("columns").alias("_pos", "column"), "cells",
-    ).select(
-        "path", "member", "table_name", "row_idx", "column",
-        F.try_element_at("cells", (F.col("_pos") + 1).cast("int")).alias("value"),
-    )
-
+def csv_records(
+    archives: DataFrame, layouts: dict[str, list[str]] | None = None, block_chars: int = BLOCK_CHARS
+) -> DataFrame:
+    """Every data record of every member with its number and ``columns``; NA tokens are NULL.
 
-def union_columns(members: DataFrame, table_name: str) -> list[str]:
-    """The column union of one raw table across members, in first-appearance order (archive
-    path order, then member order). Collects header names only, a few per member."""
-    rows = (
-        members.where(F.col("table_name") == table_name)
-        .select("path", "member", "columns")
-        .orderBy("path", "member")
-        .collect()
-    )
-    seen: list[str] = []
-    for row in rows:
-        for c in row["columns"]:
-            if c not in seen:
-                seen.append(c)
-    return seen
-
-
-def feed_union(records: DataFrame, members: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
-    """One table's records across all archives by column name: a column absent from a
-    member's header is NULL, duplicates and colliding ids stay, no feed column is added."""
-    named = records.where(F.col("table_name") == table_name).join(
-        members.where(F.col("table_name") == table_name).select("path", "member", F.col("columns").alias("_header")),
-        ["path", "member"],
-    )
+    Cells stand in header order, or in that of the table's columns in ``layouts``, with NULL for those that
+    the member lacks. A record may have fewer cells than columns, never more.
+    """
+    blocks = zip_archives(archives).mapInArrow(lambda b: _cut_members(b, block_chars), BLOCK_SCHEMA)
+    slots = archives.sparkSession.sparkContext.defaultParallelism
+    dealt = blocks.repartition(4 * slots, "path", "member", "first_row")
+    return dealt.mapInArrow(lambda b: _parse_blocks(b, layouts), RECORD_SCHEMA)
 
-    def cell(name: str):
-        pos = F.array_position("_header", F.lit(name))
-        return F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
 
-    return named.select(*[cell(c).alias(c) for c in columns])
+def csv_cells(records: DataFrame) -> DataFrame:
+    """One row per (member, record, column) with the cell text (long form)."""
+    return records.select(
+        "path", "member", "table_name", "row_idx", F.posexplode("columns").alias("_pos", "column"), "cells"
+    ).select("path", "member", "table_name", "row_idx", "column", F.get("cells", F.col("_pos")).alias("value"))
+
+
+def table_layouts(members: DataFrame) -> dict[str, list[str]]:
+    """The columns of each raw table: the union over its members, in first-appearance order (archive
+    path order, then member order). Collects header names only, once for each different header."""
+    first = members.groupBy("table_name", "columns").agg(F.min(F.struct("path", "member")).alias("first"))
+    layouts: dict[str, list[str]] = {}
+    for row in first.orderBy("first").collect():
+        own = layouts.setdefault(row["table_name"], [])
+        own += [c for c in dict.fromkeys(row["columns"]) if c not in own]
+    return layouts
+
+
+def feed_union(records: DataFrame, table_name: str, columns: list[str]) -> DataFrame:
+    """One table's records across all archives, parsed with ``columns`` as its layout: a column absent
+    from a member's header is NULL, duplicates and colliding ids stay, no feed column is added."""
+    own = records.where(F.col("table_name") == table_name)
+    return own.select(*(F.get("cells", F.lit(i)).alias(c) for i, c in enumerate(columns)))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
