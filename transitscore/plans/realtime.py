@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import realtime
 from transitscore.plans.static import StaticModels
 from transitscore.sources import messages
+from transitscore.sources.dated_tables import DatedTable
 from transitscore.sources.tables import new_run_folder, read_table, stored
 
 STOP_TABLE = "realtime_stop_reliability"
@@ -150,62 +152,56 @@ def feed_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 # Window tables on storage ---------------------------------------------------------------
 
 
-def write_window_table(df: DataFrame, path: str) -> None:
-    """Writes a window table partitioned by window date, in place of an earlier one."""
-    (
-        df.withColumn("window_date", F.to_date("window_start"))
-        .hint("rebalance", "window_date")
-        .sortWithinPartitions("route_id", "window_start")
-        .write.mode("overwrite")
-        .partitionBy("window_date")
-        .parquet(path)
-    )
+def window_tables(spark: SparkSession, root: str) -> dict[str, DatedTable]:
+    """Both window tables under ``root``, by the date of ``window_start``."""
+    date = F.to_date("window_start")
+    return {
+        name: DatedTable(spark, f"{root}/{name}", schema, date, ("route_id", "window_start"))
+        for name, schema in WINDOW_SCHEMAS.items()
+    }
 
 
-def read_window_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored window table with its ``window_date``; it may have no rows left."""
-    return spark.read.schema(f"{schema}, window_date date").parquet(path)
+def rebuild_windows(models: RealtimeModels, tables: dict[str, DatedTable], dates: Iterable[dt.date] | None = None) -> None:
+    """Rebuilds both window tables from the message history, for some dates or all that it has.
 
-
-def realtime_backfill_to(models: RealtimeModels, root: str) -> dict[str, str]:
-    """Rebuilds both window tables under ``root`` from the whole message history."""
-    paths = {name: f"{root}/{name}" for name in WINDOW_SCHEMAS}
+    Dates that aren't rebuilt stay as they are.
+    """
     drift = stored(models.drift, "drift")  # both tables come from it
-    write_window_table(realtime.stop_reliability_windows(drift, models.config), paths[STOP_TABLE])
-    write_window_table(realtime.route_reliability_windows(drift, models.config), paths[ROUTE_TABLE])
-    return paths
+    for name, windows in ((STOP_TABLE, realtime.stop_reliability_windows), (ROUTE_TABLE, realtime.route_reliability_windows)):
+        rows = windows(drift, models.config)
+        if dates is not None:
+            dates = list(dates)
+            rows = rows.where(F.to_date("window_start").isin(dates))
+        tables[name].replace(rows, dates)
 
 
 def realtime_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch rebuild of both window tables (every window, late signals included); returns the
     route window table as written."""
-    paths = realtime_backfill_to(_models(spark, data_dir), new_run_folder(spark, "realtime-backfill"))
-    return read_window_table(spark, paths[ROUTE_TABLE], ROUTE_WINDOW_SCHEMA).drop("window_date")
+    models = _models(spark, data_dir)
+    tables = window_tables(spark, new_run_folder(spark, "realtime-backfill"))
+    rebuild_windows(models, tables)
+    return tables[ROUTE_TABLE].read()
 
 
-def expire_windows(
-    spark: SparkSession, path: str, schema: str, now: dt.datetime, config: ScoringConfig = DEFAULT
-) -> tuple[int, int]:
-    """Rewrites the window table at ``path`` without the rows whose ``window_end`` lies before
-    ``now - retention``; one that ends exactly then stays. Returns ``(deleted, remaining)`` rows.
+def expire_windows(table: DatedTable, now: dt.datetime, config: ScoringConfig = DEFAULT) -> tuple[int, int]:
+    """Drops the rows whose ``window_end`` lies before ``now - retention``; one that ends exactly then stays.
+    Returns ``(deleted, remaining)`` rows.
 
-    Only dates that may hold remaining rows are read, and dates without any lose their folder.
-    The remaining rows are first stored in the shared working folder, where they still are if the
-    rewrite is interrupted.
+    Dates that have expired as a whole go without being read. Only the date in which the limit falls, and the
+    one before it, are read and written anew. Readers see the table before or after the change.
     """
     cutoff = now - dt.timedelta(hours=config.retention_hours)
-    table = read_window_table(spark, path, schema)
-    total = table.count()
-    kept = stored(
-        table.where(
-            (F.col("window_date") >= F.lit((cutoff - dt.timedelta(days=1)).date())) & (F.col("window_end") >= F.lit(cutoff))
-        ).drop("window_date"),
-        "retained-windows",
-    )
-    remaining = kept.count()
-    if remaining < total:
-        write_window_table(kept, path)
-    return total - remaining, remaining
+    dates = table.dates()
+    # The last window of a date may end at the midnight after it.
+    expired = {d for d in dates if d < (cutoff - dt.timedelta(days=1)).date()}
+    partly = {d for d in dates if d not in expired and d <= cutoff.date()}
+    edge = table.read(partly)
+    still = F.col("window_end") >= F.lit(cutoff)
+    if expired or not edge.where(~still).isEmpty():
+        table.replace(edge.where(still), expired | partly)
+    before, after = (sum(s.rows for s in d.values()) for d in (dates, table.dates()))
+    return before - after, after
 
 
 # The instant the retention query is evaluated at by default: a fixed argument, never the
@@ -218,6 +214,10 @@ def realtime_retention(
 ) -> DataFrame:
     """Builds both window tables, removes the rows older than the retention period before ``now``
     from each and reports how many went and stayed."""
-    paths = realtime_backfill_to(_models(spark, data_dir), new_run_folder(spark, "realtime-retention"))
-    rows = [(name, *expire_windows(spark, paths[name], schema, now)) for name, schema in WINDOW_SCHEMAS.items()]
+    models = _models(spark, data_dir)
+    tables = window_tables(spark, new_run_folder(spark, "realtime-retention"))
+    rebuild_windows(models, tables)
+    rows = [(name, *expire_windows(table, now)) for name, table in tables.items()]
+    for table in tables.values():
+        table.remove_replaced()
     return spark.createDataFrame(rows, "table_name string, deleted_rows bigint, remaining_rows bigint")
