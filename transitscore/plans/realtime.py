@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import realtime
+from transitscore.operators.realtime import ROUTE_WINDOW_SCHEMA, STOP_WINDOW_SCHEMA
 from transitscore.plans.static import StaticModels
 from transitscore.sources import messages
 from transitscore.sources.dated_tables import DatedTable
@@ -18,12 +19,6 @@ from transitscore.sources.tables import new_run_folder, read_table, stored
 
 STOP_TABLE = "realtime_stop_reliability"
 ROUTE_TABLE = "realtime_route_reliability"
-_STATISTICS = (
-    "window_start timestamp, window_end timestamp, avg_abs_prediction_drift_seconds double, "
-    "stddev_prediction_drift_seconds double, update_count bigint, trip_count bigint"
-)
-STOP_WINDOW_SCHEMA = f"route_id string, stop_id string, {_STATISTICS}"
-ROUTE_WINDOW_SCHEMA = f"route_id string, {_STATISTICS}, stop_count bigint"
 WINDOW_SCHEMAS = {STOP_TABLE: STOP_WINDOW_SCHEMA, ROUTE_TABLE: ROUTE_WINDOW_SCHEMA}
 
 
