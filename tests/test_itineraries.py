@@ -87,6 +87,39 @@ def test_ranking_of_worked_request(worked):
     assert [leg.line for leg in rows[1].legs] == ["A", "C"]
 
 
+def _of_request(rows, number: int) -> list[tuple]:
+    return sorted(tuple(r)[1:] for r in rows.collect() if r.request_id == number)
+
+
+def test_each_step_of_the_worked_request(worked):
+    """Candidates 1 and 2 show the same lines and stops, and 2, the shortest, comes after 1 on equal scores."""
+    models, _, _ = worked
+    assert [(i, position) for i, _, position in _of_request(models.by_score, 1)] == [(0, 3), (1, 1), (2, 2), (3, 4), (4, 5)]
+    assert _of_request(models.by_score, 5) == [(0, 0.0, 1)]
+    assert _of_request(models.fastest, 1) == [(0, 12, False), (1, 24, False), (2, 10, True), (3, 14, False), (4, 60, False)]
+    assert _of_request(models.fastest, 5) == [(0, 2, True)]  # 90 s is half way, and 2 is even
+    assert _of_request(models.deduped, 1) == [(0, 3), (1, 1), (3, 4), (4, 5)]
+    assert _of_request(models.ranks, 1) == [(0, 2, False), (1, 1, True), (3, 3, False), (4, 4, False)]
+
+
+def test_legs_and_identity(worked):
+    models, _, _ = worked
+    legs = dict(_of_request(models.transit_legs, 1))
+    assert legs[0] == [("B", "BUS", "P1", "P2")] and legs[4] == []  # walks aren't shown
+    assert legs[3] == [("A", "BUS", "P1", "P2"), ("Q", "BUS", "P2", "P4")]
+    assert dict(_of_request(models.transit_legs, 5))[0] == [("Z", "BUS", "X", "Y")]  # shown without a route id
+    same = dict(_of_request(models.identity, 1))
+    assert same[1] == same[2] == [("A", "P1", "P2"), ("C", "P2", "P3")] and same[4] == []
+
+
+def test_equal_durations_and_equal_scores(spark):
+    """All candidates of the least rounded duration are fastest; equal scores keep the planner's order."""
+    durations = spark.createDataFrame([(1, 0, 570), (1, 1, 630), (1, 2, 631), (2, 0, 9)], "request_id long, itinerary_idx int, duration long")
+    assert _of_request(it.fastest_flag(durations), 1) == [(0, 10, True), (1, 10, True), (2, 11, False)]
+    scores = spark.createDataFrame([(1, 2, 5.0), (1, 0, 5.0), (1, 1, 7.0)], "request_id long, itinerary_idx int, score double")
+    assert [(i, p) for i, _, p in _of_request(it.itineraries_by_score(scores), 1)] == [(0, 2), (1, 1), (2, 3)]
+
+
 def test_response_json(worked):
     models, _, _ = worked
     out = {r.request_id: json.loads(r.response) for r in it.route_response(models.responses, models.ranking).collect()}
@@ -159,3 +192,25 @@ def test_only_whole_json_bodies_count(spark):
     bodies = [(1, good + " trailing"), (2, good.replace('"', "'")), (3, None), (4, ""), (5, good)]
     rows = it.itinerary_scan(spark.createDataFrame(bodies, "request_id bigint, body string")).collect()
     assert [(r.request_id, r.duration) for r in rows] == [(5, 60)]
+
+
+def test_answers_of_worked_requests(spark):
+    # Invented requests and planner bodies for the test.
+    endpoints = spark.createDataFrame([(i, "Location not found: X" if i == 1 else None) for i in range(1, 9)], "request_id long, error string")
+    bodies = {1: "{}", 2: "{}", 3: "Service down", 4: None, 5: '{"error": 1}', 6: "[]", 7: "{} {}", 99: "{}"}
+    responses = spark.createDataFrame([*bodies.items()], "request_id long, body string")
+    answers = responses.selectExpr("request_id", "'[]' AS response")
+    got = {r.request_id: tuple(r)[1:] for r in it.request_answers(endpoints, responses, answers).collect()}
+    failed = (502, "Could not retrieve routes from OpenTripPlanner", None)
+    assert got == {
+        1: (400, "Location not found: X", None), 2: (200, None, "[]"), 3: failed, 4: failed,
+        5: (200, None, "[]"), 6: (200, None, "[]"), 7: failed, 8: failed,
+    }
+
+
+def test_ranking_from_published_tables_equals_a_full_rebuild(spark, sf0001):
+    answers = {r.request_id: r for r in rq.request_answers(spark, sf0001).collect()}
+    rebuilt = {r.request_id: r.response for r in rq.route_response(spark, sf0001).collect()}
+    assert answers.keys() == {r.request_id for r in rq.read_table(spark, sf0001, "route_requests").collect()}
+    answered = [r for r in answers.values() if r.status == 200]
+    assert answered and all(json.loads(r.response) == json.loads(rebuilt[r.request_id]) for r in answered)

@@ -25,6 +25,7 @@ RESPONSE_SCHEMA = (
     f"legs: array<{LEG_TYPE}>>>>"
 )
 KEY = ["request_id", "itinerary_idx"]
+PLANNER_FAILED = "Could not retrieve routes from OpenTripPlanner"
 
 
 def itinerary_scan(responses: DataFrame) -> DataFrame:
@@ -314,6 +315,33 @@ def route_response(responses: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
+def _is_json(body: Column) -> Column:
+    """Whether a text is one whole JSON value."""
+    one = F.concat(F.lit("["), body, F.lit("]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # The first reader takes repeated keys, the second one values other than objects.
+    as_object = F.size(F.from_json(one, "array<struct<plan: string>>", strict)) == 1
+    value = F.try_parse_json(one)
+    single = F.try_variant_get(value, "$[0]", "variant").isNotNull() & F.try_variant_get(value, "$[1]", "variant").isNull()
+    return F.coalesce(as_object, F.lit(False)) | F.coalesce(single, F.lit(False))
+
+
+def request_answers(endpoints: DataFrame, responses: DataFrame, answers: DataFrame) -> DataFrame:
+    """The status, error text and JSON list that the service gives for each request.
+
+    400 with the reason if the request has no usable ``endpoints``, 502 if the planner gave no JSON, else 200.
+    ``answers`` has the list for each planner response.
+    """
+    planned = responses.select("request_id", _is_json(F.col("body")).alias("_planned")).join(answers, "request_id")
+    joined = endpoints.select("request_id", "error").join(planned, "request_id", "left")
+    status = F.when(F.col("error").isNotNull(), 400).when(F.coalesce("_planned", F.lit(False)), 200).otherwise(502)
+    return joined.withColumn("status", status.cast("int")).select(
+        "request_id", "status",
+        F.when(F.col("status") == 502, PLANNER_FAILED).otherwise(F.col("error")).alias("detail"),
+        F.when(F.col("status") == 200, F.col("response")).alias("response"),
+    )
+
+
 def route_combined_scores(
     route_explanations: DataFrame, route_risk: DataFrame, config: ScoringConfig = DEFAULT
 ) -> DataFrame:

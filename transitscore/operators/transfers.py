@@ -22,19 +22,14 @@ CANDIDATE_COLUMNS = (
 )
 
 
-def transfer_events(
-    stg_stop_times: DataFrame, stg_trips: DataFrame, stg_stops: DataFrame
-) -> DataFrame:
-    """Stop events with their route and station. The station is the stop's non-empty parent,
+def transfer_events(stop_events: DataFrame, stg_stops: DataFrame) -> DataFrame:
+    """Stop events (stop times with their route) with their station. The station is the stop's non-empty parent,
     otherwise the stop itself (one level; a stop missing from ``stops`` is its own station)."""
-    events = stg_stop_times.select(
-        "trip_id", "stop_id", "arrival_seconds", "departure_seconds"
-    ).join(stg_trips.select("trip_id", "route_id"), "trip_id")
     parents = stg_stops.select("stop_id", "parent_station")
     station = F.when(non_empty("parent_station"), F.col("parent_station")).otherwise(
         F.col("stop_id")
     )
-    return events.join(parents, "stop_id", "left").select(
+    return stop_events.join(parents, "stop_id", "left").select(
         "route_id",
         "trip_id",
         "stop_id",

@@ -140,6 +140,7 @@ def build_model_tables(
     _replace(models, "stg_stop_times", stg, model_root, spark, partition_by="arrival_hour")
     for name in ("stg_trips", "stg_stops", "stg_transfers"):
         _replace(models, name, getattr(models, name), model_root, spark)
+    models.keep_stop_events()
     for name in (
         "route_frequency", "route_frequency_summary", "stop_connectivity",
         "route_stop_connectivity", "route_headway_stability",
@@ -197,6 +198,14 @@ def current_version(spark: SparkSession, warehouse: str) -> str | None:
     return line
 
 
+def published_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The route scores and explanations of the current version of a warehouse."""
+    version = current_version(spark, warehouse)
+    if version is None:
+        raise ValueError(f"{warehouse} has no published version")
+    return spark.read.parquet(f"{warehouse}/versions/{version}/models/route_explanations")
+
+
 def refresh_static(
     spark: SparkSession,
     archives: DataFrame,

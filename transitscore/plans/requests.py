@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from transitscore.config import DEFAULT, ScoringConfig
 from transitscore.operators import itineraries as it
 from transitscore.operators.realtime import latest_route_window, realtime_route_risk
-from transitscore.plans.realtime import RealtimeModels, use_utc
+from transitscore.plans.archives import build_model_tables
+from transitscore.plans.realtime import ROUTE_TABLE, RealtimeModels, rebuild_windows, use_utc, window_tables
 from transitscore.plans.static import StaticModels
 from transitscore.sources.tables import new_run_folder, read_table, stored
 
@@ -43,9 +44,21 @@ class ItineraryModels:
             config,
         )
 
+    @classmethod
+    def from_published(
+        cls, responses: DataFrame, route_scores: DataFrame, route_windows: DataFrame, config: ScoringConfig = DEFAULT
+    ):
+        """Ranks from tables that other jobs keep up to date: the scores of the last timetable refresh and
+        the route windows of the realtime job or the backfill. Nothing is built anew."""
+        models = cls(responses, config=config)
+        models.route_scores = route_scores.select("route_id", "reliability_score", "explanation")
+        models.route_windows = route_windows
+        return models
+
     def publish(self) -> None:
         """Stores the parsed candidates, the route scores and the route windows once; everything
         after that reads the stored tables."""
+        self.static.keep_stop_events()
         self.candidates = stored(self.candidates, "candidates")
         self.route_scores = stored(self.route_scores, "route-scores")
         self.route_windows = stored(self.route_windows, "route-windows")
@@ -232,3 +245,19 @@ def request_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return it.request_endpoints(
         read_table(spark, data_dir, "route_requests"), read_table(spark, data_dir, "geocoder_hits")
     )
+
+
+def request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes route scores and route windows, answers every trip request from these tables, and writes the
+    answers."""
+    use_utc(spark)
+    root = new_run_folder(spark, "request-answers")
+    build_model_tables(spark, StaticModels.from_folder(spark, data_dir), f"{root}/models")
+    windows = window_tables(spark, root)
+    rebuild_windows(RealtimeModels.from_folder(spark, data_dir), windows)
+
+    scores = spark.read.parquet(f"{root}/models/route_explanations")
+    responses = read_table(spark, data_dir, "planner_responses")
+    models = ItineraryModels.from_published(responses, scores, windows[ROUTE_TABLE].read())
+    answers = it.request_answers(request_endpoints(spark, data_dir), responses, it.route_response(responses, models.ranking))
+    return stored(answers, "answers")

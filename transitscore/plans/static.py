@@ -65,6 +65,12 @@ class StaticModels:
     def stop_events(self) -> DataFrame:
         return service.stop_events(self.stg_stop_times, self.stg_trips)
 
+    def keep_stop_events(self) -> None:
+        """Stores the join of stop times and trips, so that connectivity, headways and transfers, which all
+        start from it, don't each join them again."""
+        columns = ("route_id", "trip_id", "stop_id", "arrival_seconds", "departure_seconds")
+        self.stop_events = stored(self.stop_events.select(*columns), "stop-events")
+
     @cached_property
     def trip_starts(self) -> DataFrame:
         return service.trip_starts(self.stg_stop_times, self.stg_trips)
@@ -96,7 +102,7 @@ class StaticModels:
     # Transfers
     @cached_property
     def transfer_events(self) -> DataFrame:
-        return transfers.transfer_events(self.stg_stop_times, self.stg_trips, self.stg_stops)
+        return transfers.transfer_events(self.stop_events, self.stg_stops)
 
     @cached_property
     def transfer_candidates(self) -> DataFrame:
@@ -243,8 +249,10 @@ def route_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features, score and explanation per route, computed without writing any table."""
-    return _models(spark, data_dir).published_routes
+    """Features, score and explanation per route; only the stop events are stored on the way."""
+    models = _models(spark, data_dir)
+    models.keep_stop_events()
+    return models.published_routes
 
 
 def stop_times_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
