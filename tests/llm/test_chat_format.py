@@ -56,3 +56,17 @@ def test_every_part_has_all_participants_and_what_came_before(spark, monkeypatch
             learned += [r.text[s.start : s.end - 10] for s in r.learned]
         assert done == len(said)
         assert learned == [t for _, _, s, t in rows if s == speaker]
+
+
+def test_conversations_are_cut_by_position_whatever_their_turn_numbers(spark):
+    # Invented turns, numbered by time, across a multiple of the parts' length, and with equal and null numbers.
+    numbers = {"time": [1_800_000_000 + 60 * i for i in range(6)], "edge": range(504, 509), "mixed": [None, 3, 3, -7, 10**12]}
+    rows = [(c, n, "AB"[i % 2], f"{c}{i}") for c, own in numbers.items() for i, n in enumerate(own)]
+    df = spark.createDataFrame(rows, "conv_id string, turn long, role string, text string")
+    got = {(r.conv_id, r.speaker): r for r in perspectives(df).collect()}
+    assert len(got) == 6
+    for (own, speaker), view in got.items():
+        turns = sorted((n or 0, s, t) for c, n, s, t in rows if c == own)
+        said = "".join(f"<|im_start|>{'assistant' if s == speaker else f'user name={s}'}\n{t}<|im_end|>\n" for _, s, t in turns)
+        assert view.text == said and view.part == 0 and view.first_turn == turns[0][0]
+        assert [view.text[s.start : s.end] for s in view.learned] == [f"{t}<|im_end|>" for _, s, t in turns if s == speaker]

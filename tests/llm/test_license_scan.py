@@ -49,6 +49,15 @@ def test_short_mit_notices_are_found(spark):
     assert got == {0: {("mit", 1.0)}, 1: {("mit", 1.0)}, 2: set()}
 
 
+def test_words_of_notices_in_ordinary_sentences_are_no_notice(spark):
+    lines = [
+        "We keep all the seats that were reserved, and your rights too.", "The license under which MIT Press books are released.",
+        "GNU grazes; the general public has a license for lesser roads.", "This library is free under the GNU Lesser General Public License.",
+    ]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id: [n.label for n in r.notices] for r in licence_notices(df).collect()} == {0: [], 1: [], 2: [], 3: ["lgpl"]}
+
+
 def test_wrapped_notices_are_found_whole(spark):
     texts, labels = [], []
     for notice, label in NOTICES.items():

@@ -66,13 +66,12 @@ def perspectives(
     """Every conversation once for each participant, who speaks as the assistant in it.
 
     The others are users with their names, and ``system`` stays what it is and has no view of its own.
-    Long conversations come in parts of at most ``PART_TURNS`` turns, cut by turn number, so that one of any
+    Conversations over ``PART_TURNS`` turns come in parts of that many at most, so that one of any
     length is spread over tasks. Every participant has all parts, also those in which they are silent. A
     part begins with the ``CONTEXT_TURNS`` turns before it and the first and the last system turn so far;
     these are masked, as they are learned where they stand.
 
-    Returns the id, ``first_turn`` (the part's turn number divided by its length), ``part`` (from 0, for
-    more turns with such numbers), ``speaker``, ``text`` and ``learned``: the ``start`` and ``end``
+    Returns the id, ``first_turn`` (the number of the part's first turn), ``part`` (from 0), ``speaker``, ``text`` and ``learned``: the ``start`` and ``end``
     (characters, end exclusive) of what the assistant says, end mark included. All else is masked.
 
     Turns are sorted by number, then by speaker and text. A null speaker is called ``unknown``, a null
@@ -85,20 +84,27 @@ def perspectives(
     length = PART_TURNS - CONTEXT_TURNS - 2
     turn = F.coalesce(F.col(turn_col), F.lit(0)).cast("long")
     turns = conversations.select(
-        F.col(id_col).alias("id"), F.floor(turn / length).alias("first_turn"), turn.alias("turn"),
+        F.col(id_col).alias("id"), turn.alias("turn"), F.floor(turn / length).alias("range"),
         F.regexp_replace(plain(speaker_col, "unknown"), "\\s+", " ").alias("speaker"), plain(text_col, "").alias("text"),
     )
-    place = F.row_number().over(Window.partitionBy("id", "first_turn").orderBy("turn", "speaker", "text"))
-    parts = turns.withColumn("place", place).groupBy("id", "first_turn", F.floor((F.col("place") - 1) / length).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
-    )
-    speakers = turns.filter(F.col("speaker") != SYSTEM).groupBy("id").agg(F.collect_set("speaker").alias("speakers"))
 
     def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         right = right.withColumnsRenamed({k: f"own_{k}" for k in keys})
         same = [F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys]
         return left.join(right, same).drop(*(f"own_{k}" for k in keys))
 
+    # A turn's place is counted within a range of turn numbers, then over the ranges before it.
+    place = F.row_number().over(Window.partitionBy("id", "range").orderBy("turn", "speaker", "text"))
+    earlier = Window.partitionBy("id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = turns.groupBy("id", "range").agg(F.count("*").alias("n")).select(
+        "id", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
+    )
+    placed = joined(turns.withColumn("place", place), sizes, "id", "range").withColumn("place", F.col("place") + F.col("before"))
+    parts = placed.groupBy("id", F.floor((F.col("place") - 1) / length).alias("part")).agg(
+        F.min("turn").alias("first_turn"), F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
+    )
+    speakers = turns.filter(F.col("speaker") != SYSTEM).groupBy("id").agg(F.collect_set("speaker").alias("speakers"))
+
     def marked(turns: str, repeated: bool) -> Column:
         return F.transform(turns, lambda t: F.named_struct(
             F.lit("speaker"), t["speaker"], F.lit("text"), t["text"], F.lit("repeated"), F.lit(repeated)

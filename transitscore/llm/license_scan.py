@@ -31,6 +31,11 @@ NOTICES = {
     "Licensed under the MIT License": "mit",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
+    "GNU Lesser General Public License": "lgpl",
+    "GNU Affero General Public License": "agpl",
 }
 #: Phrases that name a kind of licence wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -75,9 +80,27 @@ def _blocks(words: Words, data: np.ndarray, length: int) -> np.ndarray:
     return np.repeat(begins[:-1], counts) + length * (np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts))
 
 
+def _reach(size: int) -> int:
+    """The words over which those of a notice may be spread. Spread further, they are a chance find."""
+    return size + size // 2
+
+
+def _best_span(where: np.ndarray, which: np.ndarray, starts: range, high: int, reach: int) -> tuple[int, int, int, int]:
+    """The most words that one span of up to ``reach`` words holds, in the shortest such span: their
+    number, its length below 0, its begin and end."""
+    best = (0, 0, 0, 0)
+    for i in starts:
+        stop = min(high, int(np.searchsorted(where, where[i] + reach)))
+        new = np.unique(which[i:stop], return_index=True)[1]
+        end = where[i + new.max()] + 1
+        best = max(best, (len(new), int(where[i] - end), int(where[i]), int(end)))
+    return best
+
+
 def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.ndarray, threshold: float) -> list[tuple]:
-    """(text, label, first word, end, containment) for every block and notice that meet the threshold."""
+    """(text, label, first word, end, containment) for every notice whose words a block holds close together."""
     at, number = vocabulary.find(words.hash)
+    ranks_at = rank[number]
     order = {notice: np.sort(rank[np.searchsorted(vocabulary.hashes, s)]) for notice, s in vocabulary.sets.items() if len(s)}
     needed = {notice: ceil(threshold * len(s) - 1e-9) for notice, s in order.items()}
     rare = np.zeros(len(rank), bool)
@@ -86,7 +109,7 @@ def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.n
     length = 2 * max(map(len, order.values()), default=1)
     begins = _blocks(words, data, length)
     lines = np.searchsorted(words.start, np.flatnonzero(data == 10))
-    found = []
+    found = set()
     hits = at[rare[rank[number]]]
     # A notice may lie across the cut of a long line, so a block reaches one length into the next.
     touched = np.searchsorted(begins, hits, "right") - 1
@@ -96,18 +119,21 @@ def _notices(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.n
         text = int(np.searchsorted(words.first, begin, "right")) - 1
         line = np.searchsorted(lines, begin, "right")
         end = min(begin + 2 * length, words.first[text + 1], lines[line] if line < len(lines) else len(words.start))
-        held = np.unique(rank[number[np.searchsorted(at, begin) : np.searchsorted(at, end)]])
+        inside = slice(np.searchsorted(at, begin), np.searchsorted(at, end))
+        held = np.unique(ranks_at[inside])
         for notice, ranks in order.items():
             if len(held) < needed[notice]:
                 continue
             common = np.intersect1d(ranks[: len(ranks) - needed[notice] + 1], held, assume_unique=True)
             if not len(common) or len(held) - np.searchsorted(held, common[0]) < needed[notice]:
                 continue
-            shared = len(np.intersect1d(ranks, held, assume_unique=True))
+            own = np.flatnonzero(np.isin(ranks_at[inside], ranks))
+            where, which = at[inside][own], ranks_at[inside][own]
+            shared, _, start, stop = _best_span(where, which, range(len(where)), len(where), _reach(len(ranks)))
             if shared >= needed[notice]:
-                place = int(begin - words.first[text]), int(end - words.first[text])
-                found.append((text, vocabulary.labels[notice], *place, shared / len(ranks)))
-    return found
+                first = int(words.first[text])
+                found.add((text, vocabulary.labels[notice], start - first, stop - first, shared / len(ranks)))
+    return sorted(found)
 
 
 def _wrapped(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.ndarray, threshold: float) -> list[tuple]:
@@ -122,21 +148,14 @@ def _wrapped(words: Words, data: np.ndarray, vocabulary: _Vocabulary, rank: np.n
         order = np.sort(rank[np.searchsorted(vocabulary.hashes, own)])
         needed = ceil(threshold * len(own) - 1e-9)
         places = np.flatnonzero(np.isin(ranks, order))
-        where, which, reach = at[places], ranks[places], 2 * len(own)
+        where, which, reach = at[places], ranks[places], _reach(len(own))
         for hit in where[np.isin(which, order[: len(own) - needed + 1])]:
             text = int(np.searchsorted(words.first, hit, "right")) - 1
             low = np.searchsorted(where, max(hit - reach + 1, words.first[text]))
             high = np.searchsorted(where, min(hit + reach, words.first[text + 1]))
             if high - low < needed or line[where[low]] == line[where[high - 1]]:
                 continue
-            # The most words that one span around the rare word holds, in the shortest such span.
-            best = (0, 0, 0, 0)
-            for i in range(low, np.searchsorted(where, hit, "right")):
-                stop = min(high, np.searchsorted(where, where[i] + reach))
-                new = np.unique(which[i:stop], return_index=True)[1]
-                end = where[i + new.max()] + 1
-                best = max(best, (len(new), int(where[i] - end), int(where[i]), int(end)))
-            shared, _, begin, end = best
+            shared, _, begin, end = _best_span(where, which, range(low, np.searchsorted(where, hit, "right")), high, reach)
             if shared >= needed and line[begin] != line[end - 1]:
                 first = int(words.first[text])
                 found.add((text, vocabulary.labels[notice], begin - first, end - first, shared / len(own)))
@@ -162,12 +181,12 @@ def licence_notices(
 ) -> DataFrame:
     """All licence notices and phrases of every document.
 
-    A block is a line; lines over twice the longest notice are cut into overlapping blocks. A notice that is
-    wrapped over lines is a block of its own, of at most twice the notice's words. Words are runs of letters,
+    A block is a line; lines over twice the longest notice are cut into overlapping blocks. Notices that are
+    wrapped over lines are found too. A notice's words must lie within one and a half times their number. Words are runs of letters,
     digits and anything outside ASCII, with A-Z in lower case.
 
     Returns a row for each input row: the id, ``n_words``, ``phrases`` (``label`` and ``start``, the
-    first word's number) and ``notices`` (``label``, the block's ``start`` and ``end``, and the share of
+    first word's number) and ``notices`` (``label``, ``start`` and ``end``, and the share of
     the notice's words that it holds, ``containment``). Null and empty texts have none. Repeated rows
     and null ids are treated like others.
     """
