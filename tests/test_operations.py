@@ -122,6 +122,6 @@ def test_a_request_knows_only_the_windows_before_it(spark):
 def test_whole_tables_keep_their_totals(spark, odd):
     health = plans.realtime_feed_health(spark, odd).collect()
     assert sum(r.record_count for r in health) == spark.read.parquet(f"{odd}/feed_messages.parquet").count()
-    assert sum(r.corrupt_count for r in health) == plans.corrupt_message_quarantine(spark, odd).count()
+    assert sum(r.corrupt_count for r in health) == plans.corrupt_messages(spark, odd).count()
     changes = {r.change for r in archives.route_score_changes(spark, odd).collect()}
     assert {"added", "removed", "changed"} <= changes

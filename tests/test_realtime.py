@@ -142,7 +142,7 @@ def test_decode_drift_and_quarantine(spark, folder):
     rows, corrupt = brute_decode(_records(folder))
     got = [tuple(r) for r in rt.trip_update_decode(spark, folder).collect()]
     assert sorted(got) == sorted(rows)
-    got_q = [(r["partition"], r["offset"]) for r in rt.corrupt_message_quarantine(spark, folder).collect()]
+    got_q = [(r["partition"], r["offset"]) for r in rt.corrupt_messages(spark, folder).collect()]
     assert sorted(got_q) == sorted(corrupt)
     drift = brute_drift(rows)
     got_d = [tuple(r) for r in rt.prediction_drift(spark, folder).collect()]

@@ -47,7 +47,9 @@ class RealtimeModels:
 
     @cached_property
     def drift(self) -> DataFrame:
-        return realtime.prediction_drift(self.decoded)
+        """Drift signals. Predictions are stored first: they are read for each row and once more for the last
+        one of each block, and decoding takes far longer than reading."""
+        return realtime.prediction_drift(stored(self.decoded, "predictions"))
 
     @cached_property
     def stop_windows(self) -> DataFrame:
@@ -132,9 +134,9 @@ def realtime_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.realtime_feed_health(_records(spark, data_dir))
 
 
-def corrupt_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the records that do not decode to a table of their own and returns it."""
-    return stored(messages.corrupt_message_quarantine(_records(spark, data_dir)), "corrupt-messages")
+def corrupt_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that do not decode."""
+    return messages.corrupt_message_quarantine(_records(spark, data_dir))
 
 
 def feed_record_publish(spark: SparkSession, data_dir: str) -> DataFrame:
