@@ -209,6 +209,7 @@ def trip_delays(decoded: DataFrame, stg_stop_times: DataFrame, day: dt.datetime)
     return final.join(planned, key).select(
         *key, "_final.route_id",
         (F.col("_final.arrival_time") - F.lit(int(day.timestamp())) - F.col("_planned")).alias("delay_seconds"),
+        F.col("_planned").alias("scheduled_seconds"),
     )
 
 

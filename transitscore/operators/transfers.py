@@ -22,20 +22,18 @@ CANDIDATE_COLUMNS = (
 )
 
 
-def transfer_events(stop_events: DataFrame, stg_stops: DataFrame) -> DataFrame:
-    """Stop events (stop times with their route) with their station. The station is the stop's non-empty parent,
-    otherwise the stop itself (one level; a stop missing from ``stops`` is its own station)."""
+def with_station(rows: DataFrame, stg_stops: DataFrame) -> DataFrame:
+    """``rows`` of stops with their ``station_id``: the stop's non-empty parent, otherwise the stop itself (one
+    level; a stop missing from ``stops`` is its own station)."""
     parents = stg_stops.select("stop_id", "parent_station")
-    station = F.when(non_empty("parent_station"), F.col("parent_station")).otherwise(
-        F.col("stop_id")
-    )
-    return stop_events.join(parents, "stop_id", "left").select(
-        "route_id",
-        "trip_id",
-        "stop_id",
-        station.alias("station_id"),
-        "arrival_seconds",
-        "departure_seconds",
+    station = F.when(non_empty("parent_station"), F.col("parent_station")).otherwise(F.col("stop_id"))
+    return rows.join(parents, "stop_id", "left").withColumn("station_id", station).drop("parent_station")
+
+
+def transfer_events(stop_events: DataFrame, stg_stops: DataFrame) -> DataFrame:
+    """Stop events (stop times with their route) with their station."""
+    return with_station(stop_events, stg_stops).select(
+        "route_id", "trip_id", "stop_id", "station_id", "arrival_seconds", "departure_seconds"
     )
 
 

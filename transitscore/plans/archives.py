@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
-from transitscore.operators import scores, transfers
+from transitscore.operators import changes, scores, transfers
 from transitscore.operators.staging import require_clean_stop_times
 from transitscore.plans.static import StaticModels
 from transitscore.sources import archives as az
@@ -33,6 +33,8 @@ MODEL_TABLES = (
     "route_headway_stability", "transfer_events", "transfer_risk", "route_transfer_risk",
     "route_reliability", "route_explanations",
 )
+#: Model tables by route whose rows stay valid while the route and its stations are unchanged.
+TABLES_CARRIED_OVER = ("route_frequency", "route_stop_connectivity", "route_headway_stability", "transfer_risk")
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,29 +132,47 @@ def _replace(models: StaticModels, name: str, df: DataFrame, root: str, spark: S
 
 
 def build_model_tables(
-    spark: SparkSession, models: StaticModels, model_root: str, config: ScoringConfig = DEFAULT
+    spark: SparkSession, models: StaticModels, model_root: str, config: ScoringConfig = DEFAULT, previous: str | None = None
 ) -> DataFrame:
     """Writes the fourteen model tables in dependency order, each replaced in full, and
     returns the published routes read from them. Each later model reads the stored tables
     of its inputs, so staging and event joins are computed once. Stop times are stored by
-    arrival hour and sorted by trip and stop within each file."""
+    arrival hour and sorted by trip and stop within each file.
+
+    ``previous`` is the folder of an earlier build. Routes that the timetable since then leaves unchanged, with
+    all that their features depend on, take their rows from there; the result is that of a full build. The table
+    ``route_changes`` tells which routes were computed."""
     stg = models.stg_stop_times.hint("rebalance", "arrival_hour").sortWithinPartitions("trip_id", "stop_id")
     _replace(models, "stg_stop_times", stg, model_root, spark, partition_by="arrival_hour")
     for name in ("stg_trips", "stg_stops", "stg_transfers"):
         _replace(models, name, getattr(models, name), model_root, spark)
     models.keep_stop_events()
-    for name in (
-        "route_frequency", "route_frequency_summary", "stop_connectivity",
-        "route_stop_connectivity", "route_headway_stability",
-    ):
-        _replace(models, name, getattr(models, name), model_root, spark)
     events = models.transfer_events.hint("rebalance", "station_id").sortWithinPartitions(
         "station_id", "route_id", "departure_seconds"
     )
     _replace(models, "transfer_events", events, model_root, spark)
-    risk = _replace(models, "transfer_risk", models.transfer_risk, model_root, spark)
+    for name in ("stop_connectivity", "service_prints"):
+        _replace(models, name, getattr(models, name), model_root, spark)
+
+    old = {}
+    if previous is not None:
+        names = ("service_prints", "stg_transfers", *TABLES_CARRIED_OVER)
+        old = {name: spark.read.parquet(f"{previous}/{name}") for name in names}
+        routes = changes.route_changes(
+            old["service_prints"], models.service_prints, old["stg_transfers"], models.stg_transfers, models.stg_stops
+        )
+    else:
+        routes = models.service_prints.select("route_id", F.lit(True).alias("changed")).distinct()
+    routes = _replace(models, "route_changes", routes, model_root, spark)
+    source = models.around(routes.where("changed")) if old else models
+    for name in TABLES_CARRIED_OVER:
+        table = getattr(source, name)
+        _replace(models, name, changes.carried_over(old[name], table, routes) if old else table, model_root, spark)
+
+    # These have one row per route and follow from the tables above.
+    _replace(models, "route_frequency_summary", models.route_frequency_summary, model_root, spark)
     route_risk = transfers.route_transfer_risk(
-        risk.withColumn("risk_tenths", F.round(F.col("risk_score") * 10).cast("int"))
+        models.transfer_risk.withColumn("risk_tenths", F.round(F.col("risk_score") * 10).cast("int"))
     )
     _replace(models, "route_transfer_risk", route_risk, model_root, spark)
     _replace(models, "route_reliability", models.route_reliability, model_root, spark)
@@ -216,8 +236,9 @@ def refresh_static(
 ) -> DataFrame:
     """The weekly refresh into ``warehouse``: validate, snapshot, load raw tables, set aside
     stop times that cannot be staged or joined (or fail in ``strict`` mode), rebuild the
-    models under a new version, then publish it by moving ``CURRENT``. Columns staging reads
-    but a raw table lacks are NULL, and a missing transfers table counts as empty."""
+    models under a new version, then publish it by moving ``CURRENT``. Only routes that changed since
+    the current version are computed anew. Columns staging reads but a raw table lacks are NULL, and a
+    missing transfers table counts as empty."""
     az.require_archives(archives)
     snapshot_archives(archives, f"{warehouse}/snapshots", run_id)
     version = f"{warehouse}/versions/{run_id}"
@@ -225,7 +246,11 @@ def refresh_static(
     if strict:
         require_clean_stop_times(models.raw_stop_times, models.raw_trips)
     models.stop_times_quarantine.write.mode("overwrite").parquet(f"{version}/quarantine/stop_times")
-    published = build_model_tables(spark, models, f"{version}/models", config)
+    current = current_version(spark, warehouse)
+    previous = f"{warehouse}/versions/{current}/models"
+    # A run that is repeated writes over its own tables, so it can't read them.
+    known = current not in (None, run_id) and path_exists(spark, f"{previous}/service_prints")
+    published = build_model_tables(spark, models, f"{version}/models", config, previous if known else None)
     _write_marker(spark, warehouse, run_id)
     return published
 
@@ -265,3 +290,21 @@ def route_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     none = spark.createDataFrame([], "route_id string, reliability_score double, explanation string")
     new, old = [*published, none, none][:2]
     return scores.score_changes(old, new)
+
+
+def refresh_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each weekly refresh had to compute: runs the kept archives of every run through the refresh, oldest
+    first, and counts the routes computed anew and those carried over from the run before."""
+    snapshots = read_table(spark, data_dir, "archive_snapshots")
+    warehouse = new_run_folder(spark, "refresh-scope")
+    report = spark.createDataFrame([], "run_id string, computed_routes bigint, carried_routes bigint")
+    for (run,) in snapshots.select("run_id").distinct().orderBy("run_id").collect():
+        archives = snapshots.where(F.col("run_id") == run).select(
+            F.col("file_name").alias("path"), "length", "content"
+        )
+        refresh_static(spark, archives, warehouse, run)
+        routes = spark.read.parquet(f"{warehouse}/versions/{run}/models/route_changes")
+        report = report.union(routes.select(
+            F.lit(run), F.count_if("changed"), F.count_if(~F.col("changed"))
+        ))
+    return report

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
-from transitscore.operators import realtime
+from transitscore.operators import forecasts, realtime
 from transitscore.operators.realtime import ROUTE_WINDOW_SCHEMA, STOP_WINDOW_SCHEMA
 from transitscore.plans.static import StaticModels
 from transitscore.sources import messages
@@ -129,6 +129,23 @@ def transfer_risk_backtest(spark: SparkSession, data_dir: str, day: dt.datetime
     return realtime.transfer_risk_backtest(StaticModels.from_folder(spark, data_dir).scored_transfers, delays)
 
 
+def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far predicted arrivals miss the real ones, per route and time ahead."""
+    return forecasts.prediction_accuracy(_models(spark, data_dir).decoded)
+
+
+def score_backtest(spark: SparkSession, data_dir: str, day: dt.datetime = SERVICE_DAY) -> DataFrame:
+    """Checks the static score and its features against which routes ran late on one service day."""
+    models = StaticModels.from_folder(spark, data_dir)
+    models.keep_stop_events()
+    return forecasts.score_backtest(models.route_reliability, schedule_delay(spark, data_dir, day))
+
+
+def delay_model(spark: SparkSession, data_dir: str, day: dt.datetime = SERVICE_DAY) -> DataFrame:
+    """Forecasts of one service day's delays, learnt from its hours before 10:00."""
+    return forecasts.delay_forecasts(stored(_delays(spark, data_dir, day), "trip-delays"))
+
+
 def realtime_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed sends: how much decodes, and which times and delays it supplies."""
     return messages.realtime_feed_health(_records(spark, data_dir))

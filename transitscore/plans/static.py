@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from transitscore.config import DEFAULT, ScoringConfig
-from transitscore.operators import scores, service, staging, transfers
+from transitscore.operators import changes, scores, service, staging, transfers
 from transitscore.sources.tables import read_raw_timetable, stored
 
 
@@ -68,8 +68,24 @@ class StaticModels:
     def keep_stop_events(self) -> None:
         """Stores the join of stop times and trips, so that connectivity, headways and transfers, which all
         start from it, don't each join them again."""
-        columns = ("route_id", "trip_id", "stop_id", "arrival_seconds", "departure_seconds")
-        self.stop_events = stored(self.stop_events.select(*columns), "stop-events")
+        self.stop_events = stored(self.stop_events.select("route_id", *changes.EVENT_COLUMNS), "stop-events")
+
+    def around(self, routes: DataFrame) -> StaticModels:
+        """The models over only what the features of some ``routes`` depend on: all events at the stations that
+        they serve. Rows of other routes are incomplete there."""
+        stations = changes.matching(self.service_prints, routes, "route_id").select("station_id").distinct()
+        events = changes.matching(self.transfer_events, stations, "station_id")
+        stops = stored(events.select("stop_id").distinct(), "stops-around")
+        part = StaticModels(self.raw_stop_times, self.raw_trips, self.raw_stops, self.raw_transfers, self.config)
+        part.stg_stop_times = changes.matching(self.stg_stop_times, stops, "stop_id")
+        part.stg_trips, part.stg_stops, part.stg_transfers = self.stg_trips, self.stg_stops, self.stg_transfers
+        part.stop_events = changes.matching(self.stop_events, stops, "stop_id")
+        part.transfer_events = events
+        return part
+
+    @cached_property
+    def service_prints(self) -> DataFrame:
+        return changes.service_prints(self.stop_events, self.stg_stops, self.config)
 
     @cached_property
     def trip_starts(self) -> DataFrame:
