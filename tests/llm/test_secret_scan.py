@@ -6,7 +6,7 @@ import string
 
 from odd_texts import ODD, prose
 
-from transitscore.llm.secret_scan import secrets, without_secrets
+from transitscore.llm.secret_scan import UNUSUAL, secrets, without_secrets
 
 ASSIGN = re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
@@ -56,3 +56,27 @@ def test_random_strings_are_told_from_identifiers(spark):
     found = {r.doc_id for r in secrets(df.union(text)).filter("size(secrets) > 0").collect()}
     assert sum(i < 200 for i in found) <= 4 and sum(200 <= i < 400 for i in found) >= 196
     assert not any(i >= 1000 for i in found)
+
+
+def test_unusual_strings_count_only_apart_from_certain_secrets(spark):
+    # All strings are made up for the test. The evidence wanted is so low that any unusual string counts.
+    rng = random.Random(6)
+    key = lambda n: made_up(rng, string.ascii_letters + string.digits + "+/_=-", n)
+    forms = (
+        lambda: key(20), lambda: made_up(rng, "0123456789abcdef", 20), lambda: f"{key(9)}{'0a' * 9}X{'1b' * 9}", lambda: f"token={key(14)}",
+        lambda: f"x1/password={key(12)}.{key(20)}", lambda: "AKIA" + "B2" * 8, lambda: f"Zz9{'AKIA' + 'B2' * 8}", lambda: "plain words",
+    )
+    texts = ["".join(rng.choice(forms)() + rng.choice([" ", "\n", ".", ""]) for _ in range(n)) for n in [1, 2, 3, 5, 9] * 20 + [5000]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    samples = spark.createDataFrame([("a1b2", True), ("word", False)], "text string, random boolean")
+    unusual = re.compile(UNUSUAL)
+    some = 0
+    for row in secrets(df, samples=samples, evidence=-1e9).collect():
+        known = expected(row.text)
+        taken = bytearray(len(row.text))
+        for _, start, end in known:
+            taken[start:end] = b"\x01" * (end - start)
+        others = [("random", m.start(), m.end()) for m in unusual.finditer(row.text) if not any(taken[m.start() : m.end()])]
+        assert sorted(tuple(s) for s in row.secrets) == sorted(known + others), row.text[:200]
+        some += len(others)
+    assert some > 100

@@ -25,26 +25,28 @@ def split_words(text: Column) -> Column:
     )
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
+def before_each(numbers: Column, combine: Callable[[Column, Column], Column], depth: int = 2) -> Column:
+    """For each number of an array what ``combine`` makes of 0 and all numbers before it.
 
-
-def totals_before(numbers: Column) -> Column:
-    """For each number of an array the sum of those before it.
-
-    Sums of 64 numbers each are made first, so that long arrays don't take quadratic time.
+    ``combine`` is a sum or a maximum. Blocks of 64 numbers are combined first, and blocks of blocks in turn,
+    so that the time hardly grows faster than the array.
     """
-    size = 64
+    size, zero = 64, F.lit(0).cast("long")
 
-    def summed(own: Column) -> Column:
-        parts = F.transform(
+    def combined(own: Column, depth: int) -> Column:
+        if depth == 0:
+            return F.transform(own, lambda _, i: F.aggregate(F.slice(own, F.lit(1), i), zero, combine))
+        blocks = F.transform(
             F.sequence(F.lit(0), F.floor(F.size(own) / size).cast("int")),
-            lambda b: _total(F.slice(own, b * size + 1, F.lit(size))),
+            lambda b: F.aggregate(F.slice(own, b * size + 1, F.lit(size)), zero, combine),
         )
-        return let(parts, lambda p: F.transform(
-            own,
-            lambda _, i: _total(F.slice(p, F.lit(1), F.floor(i / size).cast("int")))
-            + _total(F.slice(own, F.floor(i / size).cast("int") * size + 1, i % size)),
-        ))
+        return let(let(blocks, lambda b: combined(b, depth - 1)), lambda b: F.transform(own, lambda _, i: F.aggregate(
+            F.slice(own, F.floor(i / size).cast("int") * size + 1, i % size), F.get(b, F.floor(i / size).cast("int")), combine
+        )))
 
-    return let(numbers.cast("array<long>"), summed)
+    return let(numbers.cast("array<long>"), lambda own: combined(own, depth))
+
+
+def totals_before(numbers: Column) -> Column:
+    """For each number of an array the sum of those before it."""
+    return before_each(numbers, lambda a, b: a + b)

@@ -12,7 +12,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitscore.llm.expressions import let, totals_before
+from transitscore.llm.expressions import before_each, let, totals_before
 
 #: Kinds of secrets in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -124,11 +124,26 @@ def secrets(
     assigned = F.filter(_spans(text, ASSIGNMENT, "assign"), lambda s: F.length(value(s["found"], ASSIGNMENT, 2)) >= 12)
     certain = F.concat(assigned, _spans(text, ACCESS_KEY, "access"), _spans(text, HEX, "hex"))
 
+    def is_random(s: Column) -> Column:
+        return s["order"] == KINDS.index("random")
+
+    def apart(spans: Column) -> Column:
+        """Sorted ``spans`` without the unusual strings that overlap with a certain one.
+
+        Unusual strings lie apart from each other. So one overlaps if a certain span before it ends after its
+        start, or if the very next span starts before its end.
+        """
+        ends = before_each(F.transform(spans, lambda s: F.when(is_random(s), 0).otherwise(s["end"])), lambda a, b: F.greatest(a, b))
+        return let(ends, lambda end: F.filter(spans, lambda s, i: ~is_random(s) | (
+            (F.get(end, i) <= s["start"]) & (F.coalesce(F.get(spans, i + 1)["start"], s["end"]) >= s["end"])
+        )))
+
     def with_random(known: Column) -> Column:
-        others = F.filter(_spans(text, UNUSUAL, "random"), lambda s: ~F.exists(
-            known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])
-        ) & (ratio(s["found"]) > evidence))
-        return F.array_sort(F.concat(known, others))
+        others = _spans(text, UNUSUAL, "random")
+        both = let(others, lambda o: F.when((F.size(known) == 0) | (F.size(o) == 0), F.concat(known, o)).otherwise(
+            let(F.array_sort(F.concat(known, o)), apart)
+        ))
+        return F.array_sort(F.filter(both, lambda s: ~is_random(s) | (ratio(s["found"]) > evidence)))
 
     names = F.array(*map(F.lit, KINDS))
     return documents.withColumn(found_col, F.transform(let(certain, with_random), lambda s: F.struct(
