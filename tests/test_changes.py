@@ -69,7 +69,7 @@ def before(spark):
 
 
 def changed_towns(spark, root) -> set[str]:
-    return {route[0] for route, changed in rows(spark, root, "route_changes") if changed}
+    return {route[0] for route, changed in rows(spark, archives.changes_folder(root), "route_changes") if changed}
 
 
 def test_carrying_routes_over_equals_a_full_build(spark, before):

@@ -131,6 +131,11 @@ def _replace(models: StaticModels, name: str, df: DataFrame, root: str, spark: S
     return table
 
 
+def changes_folder(model_root: str) -> str:
+    """Where a build keeps the tables by which a later one finds the routes that changed."""
+    return f"{model_root}-changes"
+
+
 def build_model_tables(
     spark: SparkSession, models: StaticModels, model_root: str, config: ScoringConfig = DEFAULT, previous: str | None = None
 ) -> DataFrame:
@@ -140,8 +145,8 @@ def build_model_tables(
     arrival hour and sorted by trip and stop within each file.
 
     ``previous`` is the folder of an earlier build. Routes that the timetable since then leaves unchanged, with
-    all that their features depend on, take their rows from there; the result is that of a full build. The table
-    ``route_changes`` tells which routes were computed."""
+    all that their features depend on, take their rows from there; the result is that of a full build. What a
+    later build needs to tell this, and ``route_changes``, the routes computed now, lie in a folder beside."""
     stg = models.stg_stop_times.hint("rebalance", "arrival_hour").sortWithinPartitions("trip_id", "stop_id")
     _replace(models, "stg_stop_times", stg, model_root, spark, partition_by="arrival_hour")
     for name in ("stg_trips", "stg_stops", "stg_transfers"):
@@ -151,19 +156,19 @@ def build_model_tables(
         "station_id", "route_id", "departure_seconds"
     )
     _replace(models, "transfer_events", events, model_root, spark)
-    for name in ("stop_connectivity", "service_prints"):
-        _replace(models, name, getattr(models, name), model_root, spark)
+    _replace(models, "stop_connectivity", models.stop_connectivity, model_root, spark)
+    _replace(models, "service_prints", models.service_prints, changes_folder(model_root), spark)
 
     old = {}
     if previous is not None:
-        names = ("service_prints", "stg_transfers", *TABLES_CARRIED_OVER)
-        old = {name: spark.read.parquet(f"{previous}/{name}") for name in names}
+        old = {name: spark.read.parquet(f"{previous}/{name}") for name in ("stg_transfers", *TABLES_CARRIED_OVER)}
+        prints = spark.read.parquet(f"{changes_folder(previous)}/service_prints")
         routes = changes.route_changes(
-            old["service_prints"], models.service_prints, old["stg_transfers"], models.stg_transfers, models.stg_stops
+            prints, models.service_prints, old["stg_transfers"], models.stg_transfers, models.stg_stops
         )
     else:
         routes = models.service_prints.select("route_id", F.lit(True).alias("changed")).distinct()
-    routes = _replace(models, "route_changes", routes, model_root, spark)
+    routes = _replace(models, "route_changes", routes, changes_folder(model_root), spark)
     source = models.around(routes.where("changed")) if old else models
     for name in TABLES_CARRIED_OVER:
         table = getattr(source, name)
@@ -249,7 +254,7 @@ def refresh_static(
     current = current_version(spark, warehouse)
     previous = f"{warehouse}/versions/{current}/models"
     # A run that is repeated writes over its own tables, so it can't read them.
-    known = current not in (None, run_id) and path_exists(spark, f"{previous}/service_prints")
+    known = current not in (None, run_id) and path_exists(spark, f"{changes_folder(previous)}/service_prints")
     published = build_model_tables(spark, models, f"{version}/models", config, previous if known else None)
     _write_marker(spark, warehouse, run_id)
     return published
@@ -303,7 +308,7 @@ def refresh_scope(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("file_name").alias("path"), "length", "content"
         )
         refresh_static(spark, archives, warehouse, run)
-        routes = spark.read.parquet(f"{warehouse}/versions/{run}/models/route_changes")
+        routes = spark.read.parquet(f"{changes_folder(f'{warehouse}/versions/{run}/models')}/route_changes")
         report = report.union(routes.select(
             F.lit(run), F.count_if("changed"), F.count_if(~F.col("changed"))
         ))
