@@ -5,6 +5,7 @@ import random
 import numpy as np
 from odd_texts import ODD, prose
 
+from transitscore.llm import decontamination
 from transitscore.llm.decontamination import aligned, benchmark_passages, without_benchmark_passages
 
 
@@ -61,3 +62,33 @@ def test_finds_every_planted_item(spark):
     kept = without_benchmark_passages(df, bench)
     assert kept.columns == df.columns and kept.count() == len(rows) - 41
     assert benchmark_passages(df, bench.limit(0)).collect() == [] == benchmark_passages(df.limit(0), bench).collect()
+
+
+def test_short_items_match_exactly(spark):
+    items = [(1, "Zq7"), (2, "zq7 éü"), (3, "elevenchars"), (4, "twelve chars"), (5, ""), (6, "aa")]
+    texts = ["no such thing", "x ZQ7 y zq7", "é zq7 éü", "ELEVENCHARS, twelve  chars", "twelve chars", "aaaaa", "elevenchar", *ODD]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = set()
+    for i, text in enumerate(texts):
+        for item, wanted in items:
+            at = (text or "").lower().find(wanted.lower()) if wanted else -1
+            while at >= 0:
+                want.add((i, item, at, at + len(wanted), 0))
+                at = text.lower().find(wanted.lower(), at + len(wanted))
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+    kept = without_benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string"))
+    assert kept.count() == len(texts) - 1
+
+
+def test_long_texts_are_searched_in_blocks():
+    import pyarrow as pa
+
+    class Shared:
+        value = decontamination.indexed([(i, prose(500 + i, 9 + i)) for i in range(8)] + [(9, "zq7é")], 0.05)
+
+    text = "ü".join(prose(i, 60) + edited(prose(500 + i % 8, 9 + i % 8), i, i % 3) + " zq7é " for i in range(40))
+    batch = pa.RecordBatch.from_pydict({"id": [7, 8], "text": [text, "short"]})
+    rows = lambda block: sorted(tuple(r.values()) for b in decontamination._found(iter([batch]), Shared, block) for r in b.to_pylist())
+    whole = rows(1 << 20)
+    assert len(whole) >= 80 and rows(3000) == whole == rows(1001)
