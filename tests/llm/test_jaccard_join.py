@@ -65,7 +65,8 @@ def test_groups_larger_than_a_block():
         members = pa.Table.from_batches(jaccard_join._members(iter([rows]))).sort_by("cell").combine_chunks()
         links: dict[int, int] = {}
         for found in jaccard_join._compared(iter(members.to_batches()), 0.8, 1e-6):
-            for node, n in zip(found.column("node").to_pylist(), found.column("links").to_pylist()):
+            for name, n in zip(found.column("node").to_pylist(), found.column("links").to_pylist()):
+                node = tuple(name.values())
                 links[node] = links.get(node, 0) + n
         results.append(links)
     jaccard_join.BLOCK = 1024

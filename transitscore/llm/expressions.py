@@ -17,9 +17,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def row_name(*columns: str) -> Column:
+def row_name(*values: Column | str) -> Column:
     """128 bits of hash that name a row by its values, so that no two of many billions share a name."""
-    values = [F.col(c) for c in columns]
     return F.struct(F.xxhash64(*values).alias("one"), F.xxhash64(F.lit(1), *values).alias("two"))
 
 

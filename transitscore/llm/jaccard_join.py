@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitscore.llm.expressions import row_name
 from transitscore.llm.text_arrays import (
-    ALPHANUMERIC, RUN_BASES, mixed, pieces, powers, shingle_sets, words_of,
+    ALPHANUMERIC, RUN_BASES, Words, mixed, pieces, powers, range_hashes, shingle_sets, words_of,
 )
 from transitscore.sources.tables import stored
 
@@ -36,6 +37,8 @@ BANDS, BAND_ROWS = 28, 5
 STEP = 20
 BLOCK = 1024
 PAIRS_AT_ONCE = 1 << 18
+#: Rows and nodes are named by 128 bits of hash.
+NAME = "struct<one: long, two: long>"
 
 
 @lru_cache
@@ -63,19 +66,33 @@ def _band_keys(minima: np.ndarray) -> np.ndarray:
     return mixed(keys + np.arange(BANDS, dtype=np.uint64) * np.uint64(RUN_BASES[0])) | np.uint64(1)
 
 
+def _set_names(words: Words, shingles: np.ndarray, first: np.ndarray) -> pa.StructArray:
+    """128 bits that name each text's shingle set."""
+    # Shingles have 48 bits, too few where one is all there is; its words are hashed anew.
+    single = np.flatnonzero(np.diff(first) == 1)
+    begin, end = words.first[single], np.minimum(words.first[single] + SHINGLE_WORDS, words.first[single + 1])
+    names = []
+    for base in RUN_BASES:
+        total = np.zeros(len(shingles) + 1, np.uint64)
+        np.cumsum(mixed(shingles + np.uint64(base)), out=total[1:], dtype=np.uint64)
+        name = mixed(total[first[1:]] - total[first[:-1]])
+        name[single] = range_hashes(words.hash, begin, end, base)
+        names.append(pa.array(name.view(np.int64)))
+    return pa.StructArray.from_arrays(names, ["one", "two"])
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Names each text's shingle set and its buckets."""
     for batch in pieces(batches):
-        shingles, first = shingle_sets(words_of(batch.column("text"), ALPHANUMERIC, fold=True)[0], SHINGLE_WORDS)
-        total = np.zeros(len(shingles) + 1, np.uint64)
-        np.cumsum(mixed(shingles + np.uint64(1)), out=total[1:], dtype=np.uint64)
+        words = words_of(batch.column("text"), ALPHANUMERIC, fold=True)[0]
+        shingles, first = shingle_sets(words, SHINGLE_WORDS)
         keys = _band_keys(min_hashes(shingles, first))
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("id"),
                 batch.column("row_key"),
-                pa.array(mixed(total[first[1:]] - total[first[:-1]]).view(np.int64)),
+                _set_names(words, shingles, first),
                 pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel()),
             ],
             ["id", "row_key", "node", "bands"],
@@ -88,7 +105,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, first = shingle_sets(words_of(batch.column("text"), ALPHANUMERIC, fold=True)[0], SHINGLE_WORDS)
         minima = min_hashes(shingles, first)
         keys = _band_keys(minima).view(np.int64)
-        nodes = batch.column("node").to_numpy(zero_copy_only=False)
+        nodes = batch.column("node").field("one").to_numpy(zero_copy_only=False)
         rows: list[tuple] = []
         for i, buckets in enumerate(batch.column("buckets").to_pylist()):
             sizes = {b["bucket"]: b["size"] for b in buckets}
@@ -153,9 +170,9 @@ def _pairs(cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _linked(rows: pa.Table, threshold: float, fewest: dict[int, int]) -> pa.RecordBatch:
     """Compares the rows of whole cells."""
-    cell, bucket, side, node, copies = (
-        rows.column(c).to_numpy() for c in ("cell", "bucket", "side", "node", "copies")
-    )
+    cell, bucket, side, copies = (rows.column(c).to_numpy() for c in ("cell", "bucket", "side", "copies"))
+    node = rows.column("node").combine_chunks()
+    one_half, other_half = (node.field(c).to_numpy() for c in ("one", "two"))
     own, minima = (
         np.frombuffer(b"".join(rows.column(c).to_pylist()), kind).reshape(len(cell), -1)
         for c, kind in (("own", np.int64), ("minima", np.uint32))
@@ -173,7 +190,9 @@ def _linked(rows: pa.Table, threshold: float, fewest: dict[int, int]) -> pa.Reco
     for a, b in _pairs(cell):
         keep = (side[a] != side[b]) | (side[a] == 2)
         # Different nodes only: a text that came twice is no partner of itself.
-        keep &= node[a] != node[b]
+        keep &= (one_half[a] != one_half[b]) | (other_half[a] != other_half[b])
+        # Different sets of one shingle each have none in common.
+        keep &= np.maximum(sizes[a], sizes[b]) > 1
         keep &= np.minimum(sizes[a], sizes[b]) >= threshold * np.maximum(sizes[a], sizes[b])
         a, b = a[keep], b[keep]
         same = (own[a] == own[b]) & (own[a] != 0)
@@ -207,7 +226,7 @@ def _linked(rows: pa.Table, threshold: float, fewest: dict[int, int]) -> pa.Reco
             leader = leader[leader]
     held = np.flatnonzero(links)
     return pa.RecordBatch.from_arrays(
-        [pa.array(node[held]), pa.array(links[held]), pa.array(node[leader[held]])], ["node", "links", "leader"]
+        [node.take(pa.array(held)), pa.array(links[held]), node.take(pa.array(leader[held]))], ["node", "links", "leader"]
     )
 
 
@@ -248,9 +267,9 @@ def smallest_in_reach(edges: DataFrame) -> DataFrame:
 
 def _classes(documents: DataFrame, id_col: str, text_col: str, threshold: float, tolerance: float) -> DataFrame:
     docs = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("row_key", F.xxhash64("id", "text"))
+    docs = docs.withColumn("row_key", row_name("id", "text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed, f"id {id_type}, row_key long, node long, bands array<long>"), "minhash")
+    signed = stored(docs.mapInArrow(_signed, f"id {id_type}, row_key {NAME}, node {NAME}, bands array<long>"), "minhash")
     nodes = signed.groupBy("node").agg(
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"), F.count("*").alias("copies")
     )
@@ -266,11 +285,11 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, threshold: float,
     )
     members = docs.select("row_key", "text").join(suspects, "row_key").mapInArrow(
         _members,
-        "cell long, bucket long, side int, node long, copies long, own binary, minima binary, shingles binary",
+        f"cell long, bucket long, side int, node {NAME}, copies long, own binary, minima binary, shingles binary",
     )
     found = stored(
         members.repartition("cell").sortWithinPartitions("cell").mapInArrow(
-            lambda batches: _compared(batches, threshold, tolerance), "node long, links long, leader long"
+            lambda batches: _compared(batches, threshold, tolerance), f"node {NAME}, links long, leader {NAME}"
         ),
         "linked",
     )
@@ -308,5 +327,5 @@ def one_of_each_group(
 ) -> DataFrame:
     """The rows of ``documents`` without near copies: of each group the row with the smallest id stays."""
     kept = _classes(documents, id_col, text_col, threshold, tolerance).select(F.col("kept.row_key").alias("_kept")).distinct()
-    key = F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
+    key = row_name(id_col, F.coalesce(F.col(text_col), F.lit("")))
     return documents.withColumn("_kept", key).join(kept, "_kept").dropDuplicates(["_kept"]).drop("_kept")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitscore.llm.expressions import row_name
 from transitscore.llm.text_arrays import (
     NOT_SPACE, RUN_BASES, Words, mixed, pieces, range_hashes, run_starts, words_of,
 )
@@ -139,16 +140,16 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch], window: int, bits: int, sk
         # All but the first of equal runs are settled; a hash of their own deals them out evenly.
         own = mixed(one + starts.astype(np.uint64) * np.uint64(RUN_BASES[1]))
         text = np.searchsorted(words.first, starts, "right") - 1
-        key = batch.column("row_key").to_numpy(zero_copy_only=False)
+        keys = [batch.column(c).to_numpy(zero_copy_only=False)[text] for c in ("key_one", "key_two")]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.where(fresh, one, own).view(np.int64)),
                 pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                pa.array(key[text]),
+                *map(pa.array, keys),
                 pa.array((starts - words.first[text]).astype(np.int32)),
                 pa.array(weight),
             ],
-            ["one", "two", "row_key", "place", "weight"],
+            ["one", "two", "key_one", "key_two", "place", "weight"],
         )
 
 
@@ -168,8 +169,8 @@ def _without_marked(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
                 found = [found[k] for k in kept]
             removed.append(total[-1] - len(found))
             texts.append(b" ".join(found))
-        rest = [batch.column(c) for c in batch.schema.names if c not in ("text", "places", "row_key")]
-        names = [c for c in batch.schema.names if c not in ("text", "places", "row_key")]
+        rest = [batch.column(c) for c in batch.schema.names if c not in ("text", "places")]
+        names = [c for c in batch.schema.names if c not in ("text", "places")]
         yield pa.RecordBatch.from_arrays(
             [*rest, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
             [*names, "n_words", "n_removed", "kept_text"],
@@ -188,7 +189,7 @@ def remove_repeated_passages(
     """
     spark = documents.sparkSession
     docs = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    docs = docs.withColumn("row_key", F.xxhash64("id", "text"))
+    docs = docs.select("*", row_name("id", "text").alias("key")).select("id", "text", F.col("key.one").alias("key_one"), F.col("key.two").alias("key_two"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(min(max(size // 8, 1 << 16).bit_length(), MAX_CELL_BITS))
 
@@ -201,13 +202,13 @@ def remove_repeated_passages(
         sketch[block] = np.frombuffer(cells, np.uint8)
     shared = spark.sparkContext.broadcast(sketch.reshape(2, -1))
 
-    runs = docs.select("row_key", "text").mapInArrow(
+    runs = docs.select("key_one", "key_two", "text").mapInArrow(
         lambda batches: _repeated_runs(batches, window, bits, shared),
-        "one long, two int, row_key long, place int, weight int",
+        "one long, two int, key_one long, key_two long, place int, weight int",
     )
     repeated = runs.withColumn("n", F.sum("weight").over(Window.partitionBy("one", "two"))).filter("n > 1")
-    marks = repeated.groupBy("row_key").agg(F.collect_list("place").alias("places"))
-    kept = docs.join(marks, "row_key", "left").select("id", "text", "places")
+    marks = repeated.groupBy("key_one", "key_two").agg(F.collect_list("place").alias("places"))
+    kept = docs.join(marks, ["key_one", "key_two"], "left").select("id", "text", "places")
     id_type = docs.schema["id"].dataType.simpleString()
     return kept.mapInArrow(
         lambda batches: _without_marked(batches, window), f"id {id_type}, n_words long, n_removed long, kept_text string"
