@@ -108,7 +108,8 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = batch.column("node").field("one").to_numpy(zero_copy_only=False)
         rows: list[tuple] = []
         for i, buckets in enumerate(batch.column("buckets").to_pylist()):
-            sizes = {b["bucket"]: b["size"] for b in buckets}
+            held = set(keys[i].tolist())
+            sizes = {b["bucket"]: b["size"] for b in buckets if b["bucket"] in held}
             own = np.where(np.isin(keys[i], list(sizes)), keys[i], 0).tobytes()
             for bucket, size in sizes.items():
                 blocks = -(-size // BLOCK)
@@ -274,14 +275,17 @@ def _classes(documents: DataFrame, id_col: str, text_col: str, threshold: float,
         F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first"), F.count("*").alias("copies")
     )
     # Copies have equal bands, so any row has those of its node.
-    places = signed.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
+    # Half of a name is enough here: nodes that share it get each other's buckets too, and leave them out later.
+    places = signed.groupBy("node").agg(F.first("bands").alias("bands")).select(
+        F.col("node.one").alias("half"), F.explode("bands").alias("bucket")
+    )
     buckets = places.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("half")).alias("members")
     ).filter("size > 1").groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     suspects = (
         places.join(buckets.select("bucket", "size"), "bucket")
-        .groupBy("node").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
-        .join(nodes, "node").select("first.row_key", "node", "copies", "buckets")
+        .groupBy("half").agg(F.collect_list(F.struct("bucket", "size")).alias("buckets"))
+        .join(nodes.withColumn("half", F.col("node.one")), "half").select("first.row_key", "node", "copies", "buckets")
     )
     members = docs.select("row_key", "text").join(suspects, "row_key").mapInArrow(
         _members,
