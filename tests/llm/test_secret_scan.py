@@ -80,3 +80,23 @@ def test_unusual_strings_count_only_apart_from_certain_secrets(spark):
         assert sorted(tuple(s) for s in row.secrets) == sorted(known + others), row.text[:200]
         some += len(others)
     assert some > 100
+
+
+def test_marks_stand_in_place_of_secrets(spark):
+    # All credentials here are made up for the test; some overlap, touch, or lie over the edges of blocks.
+    rng = random.Random(8)
+    key = lambda n: made_up(rng, string.ascii_letters + string.digits, n)
+    forms = (lambda: f"token={key(14)}", lambda: f"secret={'0a' * 9}", lambda: f"password=AKIA{'B2' * 9}", lambda: "0a" * 9 + "AKIA" + "B2" * 8, lambda: "é🦉 ")
+    texts = [("🦉" * pad) + f"secret={key(20)}" + tail for pad in (0, 4069, 4090, 4096, 8192) for tail in ("", "." * 4096, " x")]
+    texts += ["".join(rng.choice(forms)() + "~ " * rng.randrange(n) for _ in range(n)) for n in (1, 3, 90, 400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    samples = spark.createDataFrame([("a1b2", True), ("word", False)], "text string, random boolean")
+    found = {r.doc_id: r.secrets for r in secrets(df, samples=samples, evidence=1e9).collect()}
+    clean = {r.doc_id: r.text for r in without_secrets(df, mark="[x]").collect()}
+    for i, text in enumerate(texts):
+        want, at = "", 0
+        for s in found[i]:
+            if s.start >= at:
+                want += text[at : s.start] + "[x]"
+            at = max(at, s.end)
+        assert clean[i] == want + text[at:], i

@@ -23,6 +23,8 @@ HEX = "[0-9a-f]{16,}"
 UNUSUAL = (
     "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9]|[A-Z]*+[a-z]++[A-Z])[A-Za-z0-9+/_=-]{16,}+"
 )
+#: Characters of a block of text. Places are found by block, so that no secret makes the whole text be walked again.
+BLOCK = 4096
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -154,12 +156,26 @@ def secrets(
 def without_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``documents`` with ``mark`` in place of each secret. Null texts stay null."""
     text = F.col(text_col)
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
-    clean = F.aggregate("_secrets", start, lambda a, s: F.struct(
-        F.greatest(a["end"], s["end"]).alias("end"),
-        F.when(s["start"] < a["end"], a["text"]).otherwise(
-            F.concat(a["text"], F.substring(text, (a["end"] + 1).cast("int"), (s["start"] - a["end"]).cast("int")), F.lit(mark))
-        ).alias("text"),
-    ), lambda a: F.concat(a["text"], F.substring(text, (a["end"] + 1).cast("int"), F.length(text))))
+
+    def cleaned(blocks: Column, ends: Column) -> Column:
+        """What lies between the secrets, with marks. ``ends`` holds how far those before each one reach."""
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(place / BLOCK).cast("int") for place in (start, end))
+            head, tail = (F.coalesce(F.get(blocks, at), F.lit("")) for at in (first, last))
+            skip = (start % BLOCK).cast("int")
+            return F.when(first == last, F.substring(head, skip + 1, (end - start).cast("int"))).otherwise(F.concat(
+                F.substring(head, skip + 1, F.lit(BLOCK)),
+                F.array_join(F.slice(blocks, first + 2, last - first - 1), ""),
+                F.substring(tail, F.lit(1), (end % BLOCK).cast("int")),
+            ))
+
+        gaps = F.transform("_secrets", lambda s, i: F.when(s["start"] >= F.get(ends, i), between(F.get(ends, i), s["start"])))
+        reach = F.greatest(F.get(ends, F.size(ends) - 1), F.element_at("_secrets", -1)["end"])
+        # A secret that begins inside another one has no gap before it, and array_join leaves nulls out.
+        return F.array_join(F.concat(gaps, F.array(between(reach, F.length(text).cast("long")))), mark)
+
+    ends = before_each(F.transform("_secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    clean = let(blocks, lambda cut: let(ends, lambda end: cleaned(cut, end)))
     found = secrets(documents, id_col, text_col, found_col="_secrets")
     return found.withColumn(text_col, F.when(F.size("_secrets") > 0, clean).otherwise(text)).select(documents.columns)
