@@ -35,6 +35,10 @@ class ScoringConfig:
     headway_max_seconds: int = 7200
     # Transfers: a departure pairs with an arrival when 0 < wait <= band.
     transfer_band_seconds: int = 900
+    # Width of the time ranges in which transfer pairs and next departures are matched. It changes no result:
+    # narrow ranges spread a busy station over more tasks, and copy more rows.
+    candidate_range_seconds: int = 300
+    departure_range_seconds: int = 300
     default_transfer_seconds: int = 180
     forbidden_transfer_type: int = 3
     # Transfer risk in tenths by slack: below 0 s, below 120 s, below 300 s, otherwise.

@@ -2,15 +2,15 @@
 
 The matching is a range self-join (same station, different route, a departure within the band
 after the arrival). Joining on the station alone would compare every pair of events at a hub,
-so both sides carry a time bucket of the band's width: a departure sits in
-``floor(seconds / band)`` and an arrival is offered to its own bucket and the next one. The
-equi-join on ``(station_id, bucket)`` then meets every pair inside the band exactly once and
-the exact band is a residual filter. Adaptive execution splits a bucket that is still hot.
+so both sides carry a time range of ``range_seconds``: a departure sits in one range and an arrival is
+offered to every range that its band touches. The equi-join on ``(station_id, range)`` then meets
+every pair inside the band exactly once and the exact band is a residual filter. A station's day is
+many such ranges, so even one that holds a third of all events is dealt out to many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitscore.config import DEFAULT, ScoringConfig
@@ -37,13 +37,19 @@ def transfer_events(stop_events: DataFrame, stg_stops: DataFrame) -> DataFrame:
     )
 
 
-def _band_join(arrivals: DataFrame, departures: DataFrame, band: int) -> DataFrame:
+def _range(seconds: Column, width: int) -> Column:
+    """The number of the time range that ``seconds`` lies in."""
+    return F.floor(seconds / F.lit(width))
+
+
+def _band_join(arrivals: DataFrame, departures: DataFrame, band: int, width: int) -> DataFrame:
     """Pairs of arrival and departure rows at one station with ``0 < wait <= band`` and
-    different routes, via the bucketed equi-join described in the module docstring."""
-    bucket = F.floor(F.col("arrival_seconds") / F.lit(band))
-    arr = arrivals.select("*", F.explode(F.array(bucket, bucket + 1)).alias("_bucket"))
+    different routes, via the equi-join on ranges described in the module docstring."""
+    arrival = F.col("arrival_seconds")
+    touched = F.sequence(_range(arrival + 1, width), _range(arrival + band, width))
+    arr = arrivals.select("*", F.explode(touched).alias("_bucket"))
     dep = departures.select(
-        "*", F.floor(F.col("departure_seconds") / F.lit(band)).alias("_dep_bucket")
+        "*", _range(F.col("departure_seconds"), width).alias("_dep_bucket")
     ).withColumnRenamed("station_id", "_dep_station")
     wait = F.col("departure_seconds") - F.col("arrival_seconds")
     cond = (
@@ -73,7 +79,7 @@ def transfer_candidates(events: DataFrame, config: ScoringConfig = DEFAULT) -> D
         F.col("trip_id").alias("to_trip_id"),
         "departure_seconds",
     )
-    pairs = _band_join(arrivals, departures, config.transfer_band_seconds)
+    pairs = _band_join(arrivals, departures, config.transfer_band_seconds, config.candidate_range_seconds)
     return pairs.select(
         *CANDIDATE_COLUMNS[:-1],
         (F.col("departure_seconds") - F.col("arrival_seconds")).alias("buffer_seconds"),
@@ -90,12 +96,13 @@ def next_departures(events: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
     departure second of the same target (or ``band`` seconds earlier, whichever is later) up
     to, not including, its own second. Intervals of a target are disjoint, so an arrival
     meets at most one per target. That window runs over distinct seconds, so even the
-    busiest target's partition is bounded by the length of a service day. The intervals are
-    bucketed like the candidate join, and a final minimum of the struct
+    busiest target's partition is bounded by the length of a service day. An interval is
+    offered to every time range that it touches, which carries the next departure over the
+    borders of ranges, and a final minimum of the struct
     ``(departure, to_trip, from_route, station)`` resolves arrivals that repeat with another
     route or station (colliding ids).
     """
-    band = config.transfer_band_seconds
+    band, width = config.transfer_band_seconds, config.departure_range_seconds
     arrivals = (
         events.where(F.col("arrival_seconds").isNotNull())
         .select(
@@ -106,7 +113,7 @@ def next_departures(events: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
             "arrival_seconds",
         )
         .distinct()
-        .withColumn("_bucket", F.floor(F.col("arrival_seconds") / F.lit(band)))
+        .withColumn("_bucket", _range(F.col("arrival_seconds"), width))
     )
     target = ["station_id", "to_route_id", "to_stop_id"]
     departures = (
@@ -125,12 +132,7 @@ def next_departures(events: DataFrame, config: ScoringConfig = DEFAULT) -> DataF
         departures.withColumn("_lo", F.greatest(F.coalesce(previous, earliest), earliest))
         .withColumn(
             "_bucket",
-            F.explode(
-                F.sequence(
-                    F.floor(F.col("_lo") / F.lit(band)),
-                    F.floor((F.col("departure_seconds") - 1) / F.lit(band)),
-                )
-            ),
+            F.explode(F.sequence(_range(F.col("_lo"), width), _range(F.col("departure_seconds") - 1, width))),
         )
         .withColumnRenamed("station_id", "_dep_station")
     )
@@ -184,7 +186,7 @@ def transfer_rules(
     )
 
 
-def _risk_tenths(slack: F.Column, config: ScoringConfig) -> F.Column:
+def _risk_tenths(slack: Column, config: ScoringConfig) -> Column:
     b0, b1, b2 = config.slack_bounds_seconds
     t0, t1, t2, t3 = config.risk_tenths
     return (
