@@ -62,3 +62,15 @@ def test_next_departures_cross_the_borders_of_ranges(table, events):
     found = [tuple(r) for r in next_departures(table).collect()]
     assert sorted(found) == sorted(row for _, row in best.values())
     assert any(row[7] // 300 != row[8] // 300 for row in found)
+
+
+def test_one_busy_range_is_dealt_out_by_route(table, events):
+    """Rows meet only if a route departs that is not the arrival's own, so each such route is a key of its own."""
+    rush = table.withColumns({"arrival_seconds": F.col("arrival_seconds") % 100, "departure_seconds": 100 + F.col("departure_seconds") % 100})
+    found = transfer_candidates(rush).where("station_id = 'hub'").select("to_route_id", F.spark_partition_id().alias("task")).collect()
+    rows = [
+        (*names, None if a is None else a % 100, None if d is None else 100 + d % 100) for *names, a, d in events
+    ]
+    assert len(found) == sum(pair[4] == "hub" for pair in plain_candidates(rows))
+    assert len({r.task for r in found}) > 1
+    assert all(len({r.task for r in found if r.to_route_id == route}) == 1 for route in {r.to_route_id for r in found})
